@@ -143,7 +143,14 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(root, name))
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        # A table stored as one file: the file source watches a pattern matching it.
+        path = path + "*"
+    return reader.parquet(path)
 
 
 class Tables:
