@@ -45,7 +45,8 @@ def run_history_dedupe_compaction(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ incremental refresh
 
-_LP_ORDER = newest_first("price_fetched_at", ["price_usd"])
+def _price_order():
+    return newest_first("price_fetched_at", ["price_usd"])
 
 
 def _merge_latest(stored: DataFrame | None, incoming: DataFrame, keys, order) -> DataFrame:
@@ -74,7 +75,7 @@ class FactState:
         new_dim = _merge_latest(self.dim, marts.dim_assets(staging.stg_assets(inc.assets)),
                                 ["asset_id"], marts.lot_order())
         new_prices = _merge_latest(self.prices, marts.latest_price(staging.stg_prices(inc.prices)),
-                                   ["item_id"], _LP_ORDER)
+                                   ["item_id"], _price_order())
         inc_rates = marts.latest_exchange_rate(staging.stg_exchange_rates(inc.rates))
         new_rate = _merge_latest(self.rate, inc_rates, ["from_currency", "to_currency"],
                                  newest_first("rate_fetched_at", ["rate"]))

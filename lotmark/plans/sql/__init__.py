@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<name>.sql`` file is one query over the input tables registered as
 views under their table names.  The test suite runs it next to the Spark job
@@ -12,10 +12,10 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """Text of the reference query ``name``."""
+    """Text of the expected-result query ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of all reference queries."""
+    """Names of all expected-result queries."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -289,3 +289,66 @@ def run_dim_assets_incremental_merge(spark: SparkSession, root: str) -> DataFram
     table = new_work_dir(spark, "dim_assets")
     dim_assets_merge(spark, _stream(spark, root, "assets_history"), table)
     return current_version(spark, table)
+
+
+# ------------------------------------------------------ streaming revaluation
+
+def portfolio_revalue(spark: SparkSession, records: DataFrame, dim: DataFrame, prices: DataFrame,
+                      rates: DataFrame, out: str) -> None:
+    """Revalue lots as price and rate events stream in.
+
+    State is the latest price per item and the latest rate per pair, seeded
+    from the history tables and merged with each micro-batch's accepted
+    events under the latest-row rules.  Per micro-batch, lots whose item got
+    a new latest price - or every lot when the USD->PLN rate changed - are
+    valued like the fact and written to ``out/updates``; the merged state
+    becomes the next version under ``out/prices`` and ``out/rates``.
+    """
+    ledger = FirstDeliveryLedger(spark, f"{out}/_ledger")
+    price_cols = ["item_id", "price_usd", "price_fetched_at"]
+    rate_cols = ["from_currency", "to_currency", "rate", "rate_fetched_at"]
+    price_order = newest_first("price_fetched_at", ["price_usd"])
+    rate_order = newest_first("rate_fetched_at", ["rate"])
+    seed_prices = marts.latest_price(staging.stg_prices(prices))
+    seed_rates = marts.latest_exchange_rate(staging.stg_exchange_rates(rates))
+
+    def state(name, seed, batch_id):
+        prev = read_batches(spark, f"{out}/{name}", before=batch_id)
+        if prev is None:
+            return seed
+        last = prev.agg(F.max(BATCH_COL)).first()[0]
+        return prev.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        c = _classified_batch(spark, ledger, batch, batch_id, f"{out}/_stage")
+        acc = c.where(F.col("stage").isNull() & F.col("accepted"))
+        p_ev = ingest.to_history(acc, "prices_history")
+        r_ev = ingest.to_history(acc, "exchange_rates")
+        old_p, old_r = state("prices", seed_prices, batch_id), state("rates", seed_rates, batch_id)
+        inc_p = marts.latest_price(staging.stg_prices(p_ev)).select(*price_cols)
+        inc_r = marts.latest_exchange_rate(staging.stg_exchange_rates(r_ev)).select(*rate_cols)
+        new_p = latest_per_key(old_p.select(*price_cols).unionByName(inc_p), ["item_id"], price_order)
+        new_r = latest_per_key(old_r.select(*rate_cols).unionByName(inc_r),
+                               ["from_currency", "to_currency"], rate_order)
+        write_batch(new_p, f"{out}/prices", batch_id)
+        write_batch(new_r, f"{out}/rates", batch_id)
+        new_p = spark.read.parquet(f"{out}/prices/{BATCH_COL}={batch_id}")
+        new_r = spark.read.parquet(f"{out}/rates/{BATCH_COL}={batch_id}")
+        changed_items = new_p.select(*price_cols).exceptAll(old_p.select(*price_cols)).select("item_id")
+        rate_changed = marts.pair_rate(new_r).exceptAll(marts.pair_rate(old_r)).count() > 0
+        lots = dim if rate_changed else dim.join(changed_items, "item_id", "left_semi")
+        updates = marts.fct_portfolio(lots, new_p, new_r).withColumn("revalued_batch", F.lit(batch_id))
+        write_batch(updates, f"{out}/updates", batch_id)
+
+    run_available(records, f"{out}/_checkpoint", handle)
+
+
+def run_portfolio_value_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Lot revaluations emitted while the retained raw records stream in."""
+    from lotmark.sources.tables import Tables
+
+    t = Tables(spark, root)
+    out = new_work_dir(spark, "revalue")
+    dim = marts.dim_assets(staging.stg_assets(t.assets_history))
+    portfolio_revalue(spark, _stream(spark, root, "topic_records"), dim, t.prices_history, t.exchange_rates, out)
+    return spark.read.parquet(f"{out}/updates").drop(BATCH_COL)

@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and reference SQL run by DuckDB."""
+"""Row comparison between Spark results and expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

@@ -85,3 +85,17 @@ def test_record_dedupe_once_per_key(spark, root):
     raw = Tables(spark, root).topic_records
     assert out.count() == raw.select("topic_partition", "msg_offset").distinct().count()
     assert out.groupBy("topic_partition", "msg_offset").count().where("count > 1").count() == 0
+
+
+def test_revaluation_stream_matches_fact_over_extended_history(spark, root):
+    from lotmark.plans.valuation import History, portfolio_from_dim
+
+    got = jobs.run_portfolio_value_stream(spark, root).drop("revalued_batch")
+    t = Tables(spark, root)
+    events = ingest.accepted_events(t.topic_records)
+    h = History(t.assets_history,
+                t.prices_history.unionByName(ingest.to_history(events, "prices_history")),
+                t.exchange_rates.unionByName(ingest.to_history(events, "exchange_rates")))
+    dim = marts.dim_assets(staging.stg_assets(t.assets_history))
+    want = portfolio_from_dim(dim, h).join(got.select("asset_id"), "asset_id", "left_semi")
+    assert rows(got) == rows(want.select(*got.columns))
