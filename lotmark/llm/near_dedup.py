@@ -12,7 +12,7 @@ are alike.
 * The likelihood of all registers of a pair, given both set sizes, drops pairs
   that cannot reach the wanted similarity.
 * The rest is confirmed on the full sets.
-* Buckets that still hold several components get another first node, until a
+* Buckets that still hold several components get other first nodes, until a
   round confirms no further link.
 
 Words are cut at ASCII white space and A to Z count as lower case.  A document
@@ -45,7 +45,9 @@ BASE = 1.0005
 TOP = 32.0
 # A pair goes when any similarity that suffices is this much less likely, as a natural
 # logarithm, than the most likely one: about five standard deviations.
-UNLIKELY = 12.0
+UNLIKELY = 10.0
+# Nodes that a bucket's others are compared with in each later round.
+FIRST_NODES = 6
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -223,12 +225,14 @@ def near_duplicates(
         now = members if roots is None else members.join(roots, "node", "left")
         root = F.col("node") if roots is None else F.coalesce("component", "node")
         now = now.select("bucket", "node", root.alias("root"))
-        order = F.col("node") if turn == 0 else F.xxhash64(F.lit(turn), "bucket", "node")
-        buckets = now.groupBy("bucket").agg(
-            F.min(F.struct(order.alias("order"), "node", "root")).alias("first"), F.min("root").alias("a"), F.max("root").alias("b")
+        # The smallest node at first, later the first of each of several random classes.
+        dealt = F.xxhash64(F.lit(turn), "bucket", "node")
+        order, classes = (F.col("node"), 1) if turn == 0 else (dealt, FIRST_NODES)
+        firsts = now.groupBy(F.col("bucket").alias("same"), F.pmod(dealt, F.lit(classes)).alias("class")).agg(
+            F.min(F.struct(order.alias("order"), "node", "root")).alias("first")
         )
-        buckets = buckets.where("a < b").select("bucket", F.col("first.node").alias("first"), "first.root")
-        pairs = now.join(buckets.withColumnRenamed("root", "first_root"), "bucket").where("root <> first_root")
+        firsts = firsts.select("same", F.col("first.node").alias("first"), F.col("first.root").alias("first_root"))
+        pairs = now.join(firsts, (F.col("bucket") == F.col("same")) & (F.col("root") != F.col("first_root")))
         found = confirmed_links(pairs.select("first", "node").distinct(), nodes, texts, wanted)
         if found.isEmpty():
             break
