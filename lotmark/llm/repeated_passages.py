@@ -19,7 +19,7 @@ form a segment.  Equal windows have equal anchors, wherever they lie.
 
 Null texts count as empty.  Rows are ordered by id, nulls first, then by a hash
 of the text; rows with the same id and text are one document and keep the same
-text.  Extra columns are left out.
+text.
 """
 
 from __future__ import annotations
@@ -233,10 +233,16 @@ def variant_repeats(variants: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_bytes``, ``spans`` (start and length of removed runs) and ``kept`` bytes."""
+    """``row`` (all columns but the text), ``n_bytes``, ``spans`` and ``kept``.
+
+    ``spans`` are start and length of the removed runs of bytes, ``kept`` the rest.
+    """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text")).withColumn("tie", F.xxhash64("text"))
+    others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text_col))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), others.alias("row"))
+    whole = rows.withColumn("tie", F.xxhash64("text"))
+    rows = whole.select("id", "text", "tie")
     long_rows = rows.where(F.octet_length("text") >= WINDOW)
     cells = spark.sparkContext.broadcast(repeated_cells(long_rows))
 
@@ -271,24 +277,37 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 removed = [{"start": a, "length": b - a} for a, b in merged]
                 out.append({"n_bytes": len(raw), "spans": removed, "kept": kept})
             new = pa.RecordBatch.from_pylist(out, schema=kinds)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *new.columns], ["id", *kinds.names])
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *new.columns], ["row", *kinds.names])
 
     span = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
     kinds = pa.schema([("n_bytes", pa.int64()), ("spans", span), ("kept", pa.binary())])
     same = F.col("id").eqNullSafe(F.col("span_id")) & (F.col("tie") == F.col("span_tie"))
+    row = whole.schema["row"].dataType.simpleString()
     return (
-        rows.join(spans, same, "left")
-        .select("id", "text", "found")
-        .mapInArrow(cut, "id long, n_bytes long, spans array<struct<start: long, length: long>>, kept binary")
-        .withColumnRenamed("id", id_col)
+        whole.join(spans, same, "left")
+        .select("row", "text", "found")
+        .mapInArrow(cut, f"row {row}, n_bytes long, spans array<struct<start: long, length: long>>, kept binary")
+    )
+
+
+def rewrite(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` without repeated passages, and without texts of which nothing stays.
+
+    A character that is cut in part goes as a whole.
+    """
+    found = remove_repeats(docs, id_col, text_col).where("n_bytes = 0 or octet_length(kept) > 0")
+    text = F.try_validate_utf8(F.col("kept").cast("string"))
+    whole = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
+    return found.select(
+        *(whole.alias(name) if name == text_col else F.col("row")[name].alias(name) for name in docs.columns)
     )
 
 
 def run_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What repeated passages take from each document, and a digest of what stays."""
-    found = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    found = remove_repeats(spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text"))
     return found.select(
-        "doc_id",
+        "row.doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
