@@ -47,7 +47,7 @@ TOP = 32.0
 # logarithm, than the most likely one: about five standard deviations.
 UNLIKELY = 10.0
 # Nodes that a bucket's others are compared with in each later round.
-FIRST_NODES = 6
+FIRST_NODES = 3
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
