@@ -13,8 +13,8 @@ form a segment.  Equal windows have equal anchors, wherever they lie.
    segments go on.
 2. Segments with the same text keep one first occurrence; all windows of the
    others are repeats.
-3. First occurrences that share an anchor but differ in text are indexed
-   together by a suffix array sorted to ``WINDOW`` bytes.  Windows of equal rank
+3. First occurrences that share an anchor but differ in text are noted in
+   another such table, so that only their texts are moved, and are indexed by a suffix array sorted to ``WINDOW`` bytes.  Windows of equal rank
    are one run; its sample is the earliest place, and the rest are repeats.
 
 Null texts count as empty.  Rows are ordered by id, nulls first, then by a hash
@@ -24,11 +24,14 @@ text.
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +45,7 @@ ANCHOR = 24
 # more anchors than cells, more segments go on; the result stays the same.
 CELL_BITS = 28
 PARTS = 64
+PART_BITS = CELL_BITS - 6
 # Text that is indexed at once.
 INDEX_BYTES = 4 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -58,15 +62,22 @@ def words_at(text: np.ndarray) -> np.ndarray:
     return found
 
 
+@functools.lru_cache(maxsize=2)
+def powers(base: int, size: int) -> np.ndarray:
+    found = np.full(size, np.uint64(base))
+    found[0] = 1
+    return np.multiply.accumulate(found, out=found)
+
+
 class Segments:
-    """Segments of several texts: anchor, text hash, document, start, windows."""
+    """Segments of several texts: anchor, document, start and windows."""
 
     def __init__(self, texts: list[bytes]):
         joined = b"".join(texts)
         self.text = np.frombuffer(joined, np.uint8)
         ends = np.cumsum([len(text) for text in texts])
         self.at = np.zeros(0, np.int64)
-        self.anchor = self.content = np.zeros(0, np.uint64)
+        self.anchor = np.zeros(0, np.uint64)
         self.windows = self.doc = self.start = self.at
         if len(joined) < WINDOW:
             return
@@ -92,22 +103,24 @@ class Segments:
             return
         self.windows = np.add.reduceat(inside, self.at, dtype=np.int64)
         self.anchor = low[self.at]
-        powers = np.full(len(self.text) + 1, STEP)
-        powers[0] = 1
-        np.multiply.accumulate(powers, out=powers)
-        backs = np.full(len(self.text) + 1, BACK)
-        backs[0] = 1
-        np.multiply.accumulate(backs, out=backs)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(LETTER_VALUES[self.text] * powers[:-1])))
-        stop = self.at + self.windows + WINDOW - 1
-        self.content = mix((sums[stop] - sums[self.at]) * backs[self.at] + self.windows.astype(np.uint64))
         self.doc = np.searchsorted(ends, self.at, side="right")
         self.start = self.at - np.concatenate(([0], ends))[self.doc]
 
     def keep(self, chosen: np.ndarray) -> None:
-        for name in ("at", "anchor", "content", "windows", "doc", "start"):
+        for name in ("at", "anchor", "windows", "doc", "start"):
             setattr(self, name, getattr(self, name)[chosen])
 
+    def stops(self) -> np.ndarray:
+        return self.at + self.windows + WINDOW - 1
+
+    def contents(self) -> np.ndarray:
+        """A hash of each segment's text."""
+        size = 1 << len(self.text).bit_length()
+        sums = np.zeros(len(self.text) + 1, np.uint64)
+        np.cumsum(LETTER_VALUES[self.text] * powers(int(STEP), size)[: len(self.text)], out=sums[1:])
+        found = (sums[self.stops()] - sums[self.at]) * powers(int(BACK), size)[self.at]
+        return mix(found + self.windows.astype(np.uint64))
+
 
 LETTER_VALUES = mix(np.arange(256, dtype=np.uint64) + STEP)
 
@@ -116,59 +129,94 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [text.encode() for text in batch.column("text").to_pylist()]
 
 
-def repeated_cells(rows: DataFrame) -> np.ndarray:
-    """One bit for each cell of anchors: whether it was met twice."""
-    width = CELL_BITS - PARTS.bit_length() + 1
+def cell_batch(hashes: np.ndarray, times: int) -> pa.RecordBatch:
+    """The cells of 64-bit hashes by part of the table, each as often as it occurs, or ``times``."""
+    unique, counts = np.unique((hashes >> np.uint64(64 - CELL_BITS)).astype(np.uint32), return_counts=True)
+    unique = np.repeat(unique, np.clip(counts, times, 2))
+    cuts = np.searchsorted(unique >> PART_BITS, np.arange(PARTS + 1))
+    blobs = [unique[a:b].tobytes() for a, b in itertools.pairwise(cuts)]
+    return pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int64()), pa.array(blobs)], ["part", "cells"])
 
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = (Segments(_texts(batch)).anchor >> np.uint64(64 - CELL_BITS)).astype(np.uint32)
-            unique, counts = np.unique(found, return_counts=True)
-            unique = np.repeat(unique, np.minimum(counts, 2))
-            cuts = np.searchsorted(unique >> width, np.arange(PARTS + 1))
-            blobs = [unique[a:b].tobytes() for a, b in itertools.pairwise(cuts)]
-            yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int64()), pa.array(blobs)], ["part", "cells"])
-
-    def twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def met_twice(cells: DataFrame) -> np.ndarray:
+    """One bit for each cell: whether it was met twice.  The table has a fixed size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, once, again = None, None, None
         for row in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)):
             if row[0] != part:
                 if part is not None:
                     yield pa.RecordBatch.from_pydict({"part": [part], "bits": [np.packbits(again).tobytes()]})
-                part, once, again = row[0], np.zeros(1 << width, bool), np.zeros(1 << width, bool)
-            found = np.frombuffer(row[1], np.uint32) & np.uint32((1 << width) - 1)
+                part, once, again = row[0], np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool)
+            found = np.frombuffer(row[1], np.uint32) & np.uint32((1 << PART_BITS) - 1)
             again[found[once[found]]] = True
             again[found[1:][found[1:] == found[:-1]]] = True
             once[found] = True
         if part is not None:
             yield pa.RecordBatch.from_pydict({"part": [part], "bits": [np.packbits(again).tobytes()]})
 
-    counted = rows.select("text").mapInArrow(cells, "part long, cells binary").repartition("part")
-    found = counted.sortWithinPartitions("part").mapInArrow(twice, "part long, bits binary").collect()
-    bits = np.zeros((PARTS, (1 << width) // 8), np.uint8)
-    for row in found:
+    dealt = cells.repartition("part").sortWithinPartitions("part")
+    bits = np.zeros((PARTS, (1 << PART_BITS) // 8), np.uint8)
+    for row in dealt.mapInArrow(run, "part long, bits binary").collect():
         bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
     return bits.ravel()
 
 
-def candidate_segments(rows: DataFrame, cells, with_text: bool) -> DataFrame:
-    """Segments whose anchor may occur twice."""
+def is_noted(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cell = (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+    return (table[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
+
+
+def place_hashes(ids: pa.Array, ties: pa.Array, starts: np.ndarray) -> np.ndarray:
+    """A hash of where each segment starts."""
+    ids, ties = (np.asarray(pa.compute.fill_null(side, 0)).astype(np.uint64) for side in (ids, ties))
+    return mix(mix(ids * STEP + ties) + starts.astype(np.uint64))
+
+
+def repeated_anchors(rows: DataFrame) -> np.ndarray:
+    """The table of anchors that may occur twice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield cell_batch(Segments(_texts(batch)).anchor, 1)
+
+    return met_twice(rows.select("text").mapInArrow(run, "part long, cells binary"))
+
+
+def noted_places(segments: DataFrame) -> np.ndarray:
+    """The table of the places of given segments."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield cell_batch(place_hashes(batch.column("id"), batch.column("tie"), batch.column("start").to_numpy()), 2)
+
+    return met_twice(segments.select("id", "tie", "start").mapInArrow(run, "part long, cells binary"))
+
+
+def noted_segments(rows: DataFrame, table: Broadcast, with_text: bool) -> DataFrame:
+    """Segments whose anchor is in the table, or, with their text, those whose place is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = Segments(_texts(batch))
-            cell = (found.anchor >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-            found.keep((cells.value[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0)
+            if with_text:
+                doc = pa.array(found.doc)
+                hashes = place_hashes(batch.column("id").take(doc), batch.column("tie").take(doc), found.start)
+            else:
+                hashes = found.anchor
+            found.keep(is_noted(table.value, hashes))
             doc = pa.array(found.doc)
             columns = [batch.column("id").take(doc), batch.column("tie").take(doc)]
-            columns += [pa.array(a) for a in (found.start, found.windows)]
-            columns += [pa.array(a.astype(np.int64)) for a in (found.anchor, found.content)]
+            columns += [pa.array(a) for a in (found.start, found.windows, found.anchor.astype(np.int64))]
             if with_text:
-                raw, stops = found.text.tobytes(), found.at + found.windows + WINDOW - 1
-                columns.append(pa.array([raw[a:b] for a, b in zip(found.at, stops, strict=True)], pa.binary()))
+                raw = found.text.tobytes()
+                cut = [raw[a:b] for a, b in zip(found.at, found.stops(), strict=True)]
+                columns.append(pa.array(cut, pa.binary()))
+            else:
+                columns.append(pa.array(found.contents().astype(np.int64)))
             yield pa.RecordBatch.from_arrays(columns, names)
 
-    names = ["id", "tie", "start", "windows", "anchor", "content", *["bytes"] * with_text]
+    names = ["id", "tie", "start", "windows", "anchor", "bytes" if with_text else "content"]
     kinds = ", ".join(f"{name} {'binary' if name == 'bytes' else 'long'}" for name in names)
     return rows.mapInArrow(run, kinds)
 
@@ -244,20 +292,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     whole = rows.withColumn("tie", F.xxhash64("text"))
     rows = whole.select("id", "text", "tie")
     long_rows = rows.where(F.octet_length("text") >= WINDOW)
-    cells = spark.sparkContext.broadcast(repeated_cells(long_rows))
+    anchors = spark.sparkContext.broadcast(repeated_anchors(long_rows))
 
     place = F.struct("id", "tie", "start")
-    first = candidate_segments(long_rows, cells, True).groupBy("anchor", "content").agg(
-        F.min(F.struct("id", "tie", "start", "bytes")).alias("first"), F.count("*").alias("n")
-    )
-    first = stored(first.select("anchor", "content", "n", "first.*"), "first-segments")
-    copied = first.where("n > 1").select("anchor", "content", place.alias("first"))
-    copies = candidate_segments(long_rows, cells, False).join(copied, ["anchor", "content"])
-    copies = copies.where(place > F.col("first")).select("id", "tie", "start", "windows")
+    segments = noted_segments(long_rows, anchors, False)
+    first = segments.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    first = stored(first, "first-segments")
+    copied = first.where("n > 1").select("anchor", "content", "first")
+    copies = segments.join(copied, ["anchor", "content"]).where(place > F.col("first"))
 
     shared = first.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1").select("anchor")
-    variants = first.join(shared, "anchor").select("anchor", "id", "tie", "start", "bytes")
-    found = copies.unionAll(variant_repeats(variants))
+    places = spark.sparkContext.broadcast(noted_places(first.join(shared, "anchor").select("first.*")))
+    variants = noted_segments(long_rows, places, True)
+    found = copies.select("id", "tie", "start", "windows").unionAll(variant_repeats(variants))
     spans = found.groupBy("id", "tie").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("found"))
     spans = stored(spans.toDF("span_id", "span_tie", "found"), "repeated-spans")
 
