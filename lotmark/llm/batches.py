@@ -9,6 +9,8 @@ import pyarrow.compute
 
 # Text that one step holds as Python strings at a time.
 SLICE_BYTES = 2 << 20
+# Text whose number arrays still fit into a processor's cache.
+CACHED_BYTES = 1 << 19
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

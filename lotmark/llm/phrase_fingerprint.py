@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotmark.llm.batches import slices
+from lotmark.llm.batches import CACHED_BYTES, slices
 
 REGISTERS = 64
 EMPTY = 0xFFFF
@@ -162,7 +162,7 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``id_col`` and ``fingerprint`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CACHED_BYTES):
             found = fingerprints([(text or "").encode() for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(_hex(found))], ["id", "fingerprint"])
 
@@ -186,7 +186,7 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, guests = [], [], []
         known = np.zeros((0, REGISTERS), np.uint16)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CACHED_BYTES):
             new = batch.column("text").to_pylist()
             ids += batch.column("id").to_pylist()
             texts += new

@@ -35,7 +35,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotmark.llm.batches import slices
+from lotmark.llm.batches import CACHED_BYTES, slices
 from lotmark.llm.near_dedup import mix
 from lotmark.llm.stored import stored
 
@@ -177,7 +177,7 @@ def repeated_anchors(rows: DataFrame) -> np.ndarray:
     """The table of anchors that may occur twice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CACHED_BYTES):
             yield cell_batch(Segments(_texts(batch)).anchor, 1)
 
     return met_twice(rows.select("text").mapInArrow(run, "part long, cells binary"))
@@ -197,7 +197,7 @@ def noted_segments(rows: DataFrame, table: Broadcast, with_text: bool) -> DataFr
     """Segments whose anchor is in the table, or, with their text, those whose place is."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CACHED_BYTES):
             found = Segments(_texts(batch))
             if with_text:
                 doc = pa.array(found.doc)
@@ -309,7 +309,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = stored(spans.toDF("span_id", "span_tie", "found"), "repeated-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CACHED_BYTES):
             out = []
             for raw, found in zip(_texts(batch), batch.column("found").to_pylist(), strict=True):
                 merged: list[list[int]] = []
