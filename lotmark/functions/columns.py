@@ -57,19 +57,57 @@ def round_cents(col: Column) -> Column:
     return F.round(col, 2).cast(CENTS)
 
 
-# Exact valuation widths.  Operands are narrowed before multiplying so that
-# Spark keeps every product exact (a decimal(38,9) * decimal(38,9) product
-# would silently drop to 6 places):  prices and costs below 10^12, rates
-# below 10^7, quantities below 10^12.
-PRICE_T = T.DecimalType(21, 9)
-RATE_T = T.DecimalType(16, 9)
-QTY_T = T.DecimalType(12, 0)
-UNIT_PLN_T = T.DecimalType(24, 9)
+# Spark drops decimal places once a product needs more than 38 digits.  Wide
+# operands are therefore split into a whole and a fractional part of the same
+# sign; the whole part's product is exact, and only the other one is rounded.
+_WHOLE_T = T.DecimalType(28, 0)
+_LONG_T = T.DecimalType(19, 0)
+_FRACTION_T = T.DecimalType(10, 9)
+_RATE_T = T.DecimalType(18, 9)
+_SUM_T = T.DecimalType(37, 9)
+
+
+def _split(col: Column) -> tuple[Column, Column]:
+    money = col.cast(MONEY)
+    whole = F.when(money < 0, F.ceil(money)).otherwise(F.floor(money))
+    return whole.cast(_WHOLE_T), (money.cast(_SUM_T) - whole.cast(_SUM_T)).cast(_FRACTION_T)
 
 
 def mul_round9(price: Column, rate: Column) -> Column:
-    """price * rate rounded half away from zero to 9 places (exact)."""
-    return (price.cast(PRICE_T) * rate.cast(RATE_T)).cast(UNIT_PLN_T)
+    """price * rate rounded half away from zero to 9 places (exact).
+
+    Holds for prices below 10^19 and rates below 10^9.
+    """
+    whole, fraction = _split(price)
+    rate = rate.cast(_RATE_T)
+    return ((whole.cast(_LONG_T) * rate).cast(_SUM_T) + F.round(fraction * rate, 9).cast(_SUM_T)).cast(MONEY)
+
+
+def times_quantity(amount: Column, quantity: Column) -> Column:
+    """amount * quantity rounded half away from zero to 2 places (exact), for any bigint quantity."""
+    whole, fraction = _split(amount)
+    quantity = quantity.cast(_LONG_T)
+    part = T.DecimalType(37, 2)
+    return ((whole * quantity).cast(part) + F.round(fraction * quantity, 2).cast(part)).cast(CENTS)
+
+
+def lot_cost(price: Column, quantity: Column) -> Column:
+    """price * quantity with all 9 places, for sums that are rounded once."""
+    whole, fraction = _split(price)
+    quantity = quantity.cast(_LONG_T)
+    return ((whole * quantity).cast(_SUM_T) + (fraction * quantity).cast(_SUM_T)).cast(MONEY)
+
+
+def minus(a: Column, b: Column) -> Column:
+    """a - b with all 9 places kept."""
+    return (a.cast(_SUM_T) - b.cast(_SUM_T)).cast(MONEY)
+
+
+def _billionths(amount: Column) -> Column:
+    """The absolute amount as a whole number of billionths."""
+    whole, fraction = _split(F.abs(amount.cast(MONEY)))
+    scale = F.lit(1_000_000_000).cast(T.DecimalType(10, 0))
+    return ((whole * scale) + (fraction * scale).cast(T.DecimalType(10, 0))).cast(T.DecimalType(29, 0))
 
 
 def ratio_round9_times100(num: Column, den: Column) -> Column:
@@ -80,20 +118,31 @@ def ratio_round9_times100(num: Column, den: Column) -> Column:
     with the sign of n * d.  The floor is taken exactly with a remainder, so
     no intermediate rounding of Spark's decimal division can leak in.
     """
-    scale = F.lit(1_000_000_000).cast(T.DecimalType(10, 0))
-    n = F.abs(num * scale).cast(T.DecimalType(26, 0))
-    d = F.abs(den * scale).cast(T.DecimalType(22, 0))
-    a = (n * F.lit(2_000_000_000).cast(T.DecimalType(10, 0)) + d).cast(T.DecimalType(38, 0))
-    b = (d * F.lit(2).cast(T.DecimalType(1, 0))).cast(T.DecimalType(23, 0))
-    k = ((a - a % b) / b).cast(T.DecimalType(29, 0))
+    n, d = _billionths(num), _billionths(den)
+    wide = T.DecimalType(38, 0)
+    a = ((n * F.lit(2_000_000_000).cast(T.DecimalType(10, 0))).cast(wide) + d).cast(wide)
+    b = (d * F.lit(2).cast(T.DecimalType(1, 0))).cast(T.DecimalType(30, 0))
+    k = ((a - a % b) / F.nullif(b, F.lit(0).cast(T.DecimalType(30, 0)))).cast(T.DecimalType(31, 0))
     signed = F.when(F.signum(num) * F.signum(den) < 0, -k).otherwise(k)
-    pct = signed * F.lit("0.0000001").cast(T.DecimalType(8, 7))
+    pct = signed * F.lit("0.0000001").cast(T.DecimalType(7, 7))
     return F.when(den == 0, F.lit(None)).otherwise(round_cents(pct))
 
 
+_OBJECT_START = r"\A[ \t\r\n]*\{"
+# Follows the text of an object in a list; anything between them is an error.
+_LIST_END = "\ue000end"
+
+
+def json_object(text: Column) -> Column:
+    """Text that is one JSON object, and nothing else, as a variant; null otherwise."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_LIST_END}"]')))
+    ended = F.try_variant_get(listed, "$[1]", "string") == _LIST_END
+    return F.when(text.rlike(_OBJECT_START) & ended, F.variant_get(listed, "$[0]", "variant"))
+
+
 # US money text as quoted by the market: an optional sign, digits, an
 # optional fraction; every '$' and ',' is removed first.
-MONEY_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+MONEY_TEXT_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_money_text(col: Column) -> Column:
@@ -103,13 +152,13 @@ def parse_money_text(col: Column) -> Column:
 
 
 # Standard base64: A-Z a-z 0-9 + /, '=' padding to a multiple of 4.
-BASE64_PATTERN = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
+BASE64_PATTERN = r"\A([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
 
 # ISO-8601 date and timestamp-with-offset texts.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 ISO_TS_OFFSET_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+    r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 )
 
 

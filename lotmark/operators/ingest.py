@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotmark.functions.columns import BASE64_PATTERN, parse_iso_date, parse_iso_timestamp
+from lotmark.functions.columns import json_object, BASE64_PATTERN, parse_iso_date, parse_iso_timestamp
 from lotmark.operators.latest import latest_per_key
 
 RECORD_KEY = ["topic_partition", "msg_offset"]
@@ -28,7 +28,6 @@ ROUTES = [
     ("exchange-rate-events", "exchange_rates"),
 ]
 
-_JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 # Output columns of validated events: (column, JSON field, type).
@@ -109,7 +108,7 @@ def decode(records: DataFrame) -> DataFrame:
     text = F.when(b64_ok, F.unbase64(value).cast("string"))
     utf8_ok = F.is_valid_utf8(text)
     payload = F.when(utf8_ok, text)
-    parsed = F.when(payload.rlike(_JSON_OBJECT_START), F.try_parse_json(payload))
+    parsed = json_object(payload)
     status = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~b64_ok, F.lit("bad_base64"))
@@ -127,12 +126,6 @@ def event_decode(records: DataFrame) -> DataFrame:
     return decode(records).select("topic_partition", "msg_offset", "batch_id", "status", "payload", "event_ts")
 
 
-def json_string(col: str) -> Column:
-    """The payload's field as text when it is a JSON string (null otherwise)."""
-    node = F.variant_get(F.col("__json"), f"$.{col}", "variant")
-    return F.when(F.schema_of_variant(node) == "STRING", F.try_variant_get(F.col("__json"), f"$.{col}", "string"))
-
-
 def guard_asset_id(decoded_routed: DataFrame) -> DataFrame:
     """Add ``asset_id`` (payload text) and ``kept`` (false when absent, null or empty)."""
     aid = F.try_variant_get(F.col("__json"), "$.asset_id", "string")

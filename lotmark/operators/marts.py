@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotmark.functions.columns import (
-    PRICE_T,
-    QTY_T,
+    minus,
     mul_round9,
     ratio_round9_times100,
     round_cents,
     surrogate_key,
+    times_quantity,
 )
 from lotmark.operators.latest import latest_per_key, newest_first
 
@@ -90,16 +90,15 @@ def valuation_measures(price: Column, rate: Column, cost: Column, quantity: Colu
     rounded once, half away from zero, from unrounded inputs.  The cost is
     taken as PLN whatever currency the lot was bought in.
     """
-    q = quantity.cast(QTY_T)
     unit_pln = mul_round9(price, rate)
-    diff = unit_pln - cost.cast(PRICE_T)
+    diff = minus(unit_pln, cost)
     return {
         "current_price_pln": round_cents(unit_pln),
-        "current_value_usd": round_cents(price.cast(PRICE_T) * q),
-        "current_value_pln": round_cents(unit_pln * q),
+        "current_value_usd": times_quantity(price, quantity),
+        "current_value_pln": times_quantity(unit_pln, quantity),
         "pnl_per_unit_pln": round_cents(diff),
-        "pnl_total_pln": round_cents(diff * q),
-        "pnl_pct": ratio_round9_times100(diff, cost.cast(PRICE_T)),
+        "pnl_total_pln": times_quantity(diff, quantity),
+        "pnl_pct": ratio_round9_times100(diff, cost),
     }
 
 

@@ -14,11 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lotmark.functions.columns import iso_utc_text, parse_iso_date, parse_money_text, url_quote
+from lotmark.functions.columns import json_object, iso_utc_text, parse_iso_date, parse_money_text, url_quote
 from lotmark.operators.latest import latest_per_key
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 
 # Attempts the fetch loop makes (0, 1, 2); later landed attempts are ignored.
 MAX_ATTEMPTS = 3
@@ -47,10 +46,6 @@ TOPIC_FIELDS = {
 }
 
 
-def _json_object(text: Column) -> Column:
-    return F.when(text.rlike(_JSON_OBJECT_START), F.try_parse_json(text))
-
-
 # ---------------------------------------------------------------- inventory
 
 def inventory_scan(inventory: DataFrame) -> DataFrame:
@@ -114,7 +109,7 @@ def quote_requests(inventory: DataFrame, price_base: str, fx_base: str, currency
 
 def quote_attempt_price(responses: DataFrame) -> DataFrame:
     """Add ``price`` (parsed lowest_price of a succeeding call, else null)."""
-    j = _json_object(F.col("body"))
+    j = json_object(F.col("body"))
     ok_flag = F.schema_of_variant(F.variant_get(j, "$.success", "variant")) == "BOOLEAN"
     success = ok_flag & F.coalesce(F.try_variant_get(j, "$.success", "boolean"), F.lit(False))
     is_text = F.schema_of_variant(F.variant_get(j, "$.lowest_price", "variant")) == "STRING"
@@ -125,7 +120,8 @@ def quote_attempt_price(responses: DataFrame) -> DataFrame:
 
 def quote_resolve(responses: DataFrame) -> DataFrame:
     """Per (run_ts, item_id): price and attempt of the first succeeding try, else nulls."""
-    r = quote_attempt_price(responses.where(F.col("attempt") < MAX_ATTEMPTS))
+    counts = F.col("attempt") < MAX_ATTEMPTS
+    r = quote_attempt_price(responses).withColumn("price", F.when(counts, F.col("price")))
     per_attempt = r.groupBy("run_ts", "item_id", "attempt").agg(F.max("price").alias("price"))
     best = F.min_by(F.struct("price", "attempt"), F.when(F.col("price").isNotNull(), F.col("attempt")))
     out = per_attempt.groupBy("run_ts", "item_id").agg(best.alias("__b"))
@@ -135,7 +131,7 @@ def quote_resolve(responses: DataFrame) -> DataFrame:
 
 def fx_usable_mid(body: Column) -> Column:
     """mid of the first element of ``rates`` when the body is such a JSON object."""
-    j = _json_object(body)
+    j = json_object(body)
     node = F.variant_get(j, "$.rates[0].mid", "variant")
     return F.when(F.schema_of_variant(node).rlike(_NUMERIC_TYPES), F.try_variant_get(j, "$.rates[0].mid", "double"))
 
@@ -146,7 +142,8 @@ def fx_resolve(responses: DataFrame) -> DataFrame:
     An attempt succeeds with its 'today' mid on 200; only a 404 on 'today'
     falls back to the 'last' call of the same attempt.
     """
-    r = responses.where(F.col("attempt") < MAX_ATTEMPTS).withColumn("__mid", fx_usable_mid(F.col("body")))
+    counts = F.col("attempt") < MAX_ATTEMPTS
+    r = responses.withColumn("__mid", F.when(counts, fx_usable_mid(F.col("body"))))
     today = F.col("endpoint") == "today"
     last = F.col("endpoint") == "last"
     per_attempt = r.groupBy("run_ts", "currency", "attempt").agg(

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotmark.functions.columns import PRICE_T, QTY_T, round_cents
+from lotmark.functions.columns import lot_cost, round_cents
 
 
 def _cost(price_col: str, qty_col: str = "quantity"):
-    return F.col(price_col).cast(PRICE_T) * F.col(qty_col).cast(QTY_T)
+    return lot_cost(F.col(price_col), F.col(qty_col))
 
 
 def cost_by_buy_month(dim: DataFrame) -> DataFrame:

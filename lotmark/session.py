@@ -2,13 +2,11 @@
 
 Jobs that write tables or checkpoints put them under the folder the cluster
 names in ``spark.checkpoint.dir`` (a shared file system on a real cluster).
-On a cluster the setting is required; only a single-machine ``local[...]``
-session without it gets a private folder of its own.
+The setting is required.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +15,8 @@ from pyspark.sql import SparkSession
 # adaptive execution for runtime partition coalescing and skew splitting.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # A JSON object may repeat a key; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -41,16 +41,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a shared folder "
-                "before running jobs that write tables or checkpoints"
-            )
-        # A single-machine session has no shared storage to name: use a
-        # fresh private folder for this session only.
-        root = tempfile.mkdtemp(prefix="lotmark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a shared folder "
+            "before running jobs that write tables or checkpoints"
+        )
     return root.rstrip("/")
 
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from lotmark.session import configure
+
 INVENTORY = T.StructType([
     T.StructField("asset_id", T.StringType()),
     T.StructField("item_id", T.StringType()),
@@ -130,8 +132,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table of a table folder with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one table of a table folder with its declared schema.
+
+    Days and ISO times are UTC, so the session is set to it.
+    """
+    return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
@@ -140,7 +145,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
 
     New files dropped into the table's folder arrive as new micro-batches.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = configure(spark).readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(root, name)

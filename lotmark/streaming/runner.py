@@ -13,6 +13,8 @@ aggregate: exact, late rows included, and with no unbounded operator state.
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,14 +68,13 @@ class FirstDeliveryLedger:
     ``fresh(batch, id)`` returns each (topic_partition, msg_offset) of the
     batch once (its least received_at, then least batch_id) unless an
     earlier micro-batch passed it already, and records the batch's keys.
-    Redeliveries arrive within ``retention_days`` of the first delivery, so
-    only ledger entries that recent are read back.
+    Redeliveries may be late by any time.  Each batch's keys are stored in
+    order, and only the range of offsets that the batch touches is read back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, retention_days: int = 2):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.retention_days = retention_days
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
         from lotmark.operators.latest import latest_per_key
@@ -82,10 +83,11 @@ class FirstDeliveryLedger:
         first = latest_per_key(batch, ["topic_partition", "msg_offset"], order)
         seen = read_batches(self.spark, self.path, before=batch_id)
         if seen is not None:
-            low = batch.agg(F.min("received_at")).first()[0]
-            if low is not None:
-                seen = seen.where(F.col("received_at") >= F.lit(low) - F.expr(f"INTERVAL {self.retention_days} DAYS"))
+            touched = batch.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+            ranges = [(F.col("topic_partition") == t) & F.col("msg_offset").between(a, b) for t, a, b in touched]
+            seen = seen.where(functools.reduce(operator.or_, ranges, F.lit(False)))
             first = first.join(seen.select("topic_partition", "msg_offset"),
                                ["topic_partition", "msg_offset"], "left_anti")
-        write_batch(first.select("topic_partition", "msg_offset", "received_at"), self.path, batch_id)
+        keys = first.select("topic_partition", "msg_offset")
+        write_batch(keys.sortWithinPartitions("topic_partition", "msg_offset"), self.path, batch_id)
         return first

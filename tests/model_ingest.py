@@ -8,9 +8,9 @@ import datetime as dt
 import json
 import re
 
-B64 = re.compile(r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$")
-ISO_DATE = re.compile(r"^\d{4}-\d{2}-\d{2}$", re.ASCII)
-ISO_TS = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$", re.ASCII)
+B64 = re.compile(r"([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?")
+ISO_DATE = re.compile(r"\d{4}-\d{2}-\d{2}", re.ASCII)
+ISO_TS = re.compile(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})", re.ASCII)
 
 ROUTES = [("db-inventory-events", "inventory"), ("market-price-events", "prices"),
           ("exchange-rate-events", "exchange_rates")]
@@ -32,7 +32,7 @@ COLS = {
 def decode(value):
     if value is None:
         return "null_value", None, None
-    if not B64.match(value):
+    if not B64.fullmatch(value):
         return "bad_base64", None, None
     raw = base64.b64decode(value)
     try:
@@ -49,7 +49,7 @@ def decode(value):
 
 
 def parse_ts(v):
-    if not isinstance(v, str) or not ISO_TS.match(v):
+    if not isinstance(v, str) or not ISO_TS.fullmatch(v):
         return None
     try:
         return dt.datetime.fromisoformat(v.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -58,7 +58,7 @@ def parse_ts(v):
 
 
 def parse_date(v):
-    if not isinstance(v, str) or not ISO_DATE.match(v):
+    if not isinstance(v, str) or not ISO_DATE.fullmatch(v):
         return None
     try:
         return dt.date.fromisoformat(v)
