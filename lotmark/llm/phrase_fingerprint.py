@@ -16,6 +16,7 @@ not like any other.  Equal texts have equal fingerprints.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,7 +41,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def toss(symbols: np.ndarray) -> np.ndarray:
+def toss(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The lowest bit in which a symbol differs from the one before it, and its value.
 
     Neighbours that differ get labels that differ, about as many as the bits
@@ -49,8 +50,8 @@ def toss(symbols: np.ndarray) -> np.ndarray:
     differ = symbols[1:] ^ symbols[:-1]
     place = np.bitwise_count((differ & -differ) - symbols.dtype.type(1))
     labels = np.empty(len(symbols), np.uint8)
-    labels[0] = symbols[0] & symbols.dtype.type(1)
     labels[1:] = 2 * place + ((symbols[1:] >> place.astype(symbols.dtype)) & symbols.dtype.type(1)).astype(np.uint8)
+    labels[starts] = symbols[starts] & symbols.dtype.type(1)
     return labels
 
 
@@ -66,10 +67,12 @@ def next_level(symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
     head[starts] = True
     at = np.flatnonzero(head)
     heads = symbols[at]
-    labels = toss(toss(toss(heads)))
+    first = np.searchsorted(at, starts)
+    labels = toss(toss(toss(heads, first), first), first)
     peak = np.zeros(len(at), bool)
     peak[1:-1] = (labels[1:-1] > labels[:-2]) & (labels[1:-1] >= labels[2:])
-    first = np.searchsorted(at, starts)
+    # What stands before and after a text has no say in its parsing.
+    peak[first[1:] - 1] = False
     peak[first] = True
     cuts = np.flatnonzero(peak)
     lengths = np.diff(at, append=len(symbols)).astype(np.uint64)
@@ -86,17 +89,20 @@ def fingerprints(texts: list[bytes]) -> np.ndarray:
         return found
     starts = np.cumsum([0, *(len(texts[i]) for i in filled[:-1])])
     symbols = np.frombuffer(b"".join(texts), np.uint8)
-    level = 0
-    while True:
+    for level in itertools.count(1):
         symbols, starts = next_level(symbols, starts)
-        level += 1
-        if level >= FIRST_LEVEL:
-            owner = np.repeat(filled, np.diff(starts, append=len(symbols)))
-            register = (symbols >> np.uint64(58)).astype(np.int64)
-            low = np.minimum(symbols & np.uint64(0xFFFF), np.uint64(EMPTY - 1)).astype(np.uint16)
-            np.minimum.at(found.ravel(), owner * REGISTERS + register, low)
-            if len(symbols) < 2 * len(starts):
-                return found
+        sizes = np.diff(starts, append=len(symbols))
+        told = np.repeat((sizes == 1) | (level >= FIRST_LEVEL), sizes)
+        owner, names = np.repeat(filled, sizes)[told], symbols[told]
+        register = (names >> np.uint64(58)).astype(np.int64)
+        low = np.minimum(names & np.uint64(0xFFFF), np.uint64(EMPTY - 1)).astype(np.uint16)
+        np.minimum.at(found.ravel(), owner * REGISTERS + register, low)
+        # A text that has become one phrase is done.
+        left = sizes > 1
+        if not left.any():
+            return found
+        symbols, filled, sizes = symbols[np.repeat(left, sizes)], filled[left], sizes[left]
+        starts = np.cumsum(sizes) - sizes
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
