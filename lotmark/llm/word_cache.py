@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import itertools
 import re
+from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -17,33 +18,52 @@ import numpy as np
 # Unicode's White_Space property, as a character class; Python's own \s also
 # takes the separators U+001C to U+001F, which tokenizers do not.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-CACHE_BYTES = 160 << 20
+CACHE_BYTES = 120 << 20
 ENTRY_BYTES = 200
 
 
 class WordCache:
     """Encodes texts through ``encode_words``, which maps words to id lists.
 
-    Each word carries the white space before it.  The cache starts anew once
-    its entries take about ``CACHE_BYTES``.
+    Each word carries the white space before it.  Once the
+    entries take about ``CACHE_BYTES``, those not met again are given up.  With ``fold``, for tokenizers that
+    do not tell case, A to Z become small letters first, so fewer words differ.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], Sequence[Sequence[int]]], dtype: type = np.uint32):
+    def __init__(
+        self,
+        encode_words: Callable[[list[str]], Sequence[Sequence[int]]],
+        dtype: type = np.uint32,
+        fold: bool = False,
+    ):
+        self._fold = fold
+        self._type = np.dtype(dtype).char
         self._words = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+").findall
         self._encode = encode_words
         self._dtype = dtype
         self._known: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
         self._held = 0
 
+    def _keep(self, word: str, packed: bytes) -> None:
+        self._known[word] = packed
+        self._held += len(word) + len(packed) + ENTRY_BYTES
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One id array for each text."""
         if self._held > CACHE_BYTES:
-            self._known, self._held = {}, 0
+            self._before, self._known, self._held = self._known, {}, 0
+        if self._fold:
+            texts = [text.encode().lower().decode() for text in texts]
         parts = [self._words(text) for text in texts]
-        new = list(set(itertools.chain.from_iterable(parts)).difference(self._known))
-        for word, ids in zip(new, self._encode(new) if new else (), strict=True):
-            self._known[word] = packed = np.array(ids, self._dtype).tobytes()
-            self._held += len(word) + len(packed) + ENTRY_BYTES
+        missing = set(itertools.chain.from_iterable(parts)).difference(self._known)
+        for word in missing.intersection(self._before):
+            self._keep(word, self._before[word])
+            missing.remove(word)
+        if missing:
+            new = list(missing)
+            for word, ids in zip(new, self._encode(new), strict=True):
+                self._keep(word, array(self._type, ids).tobytes())
         look_up = self._known.__getitem__
         return [np.frombuffer(b"".join(map(look_up, part)), self._dtype) for part in parts]
 
@@ -59,6 +79,7 @@ def from_file(path: str) -> WordCache:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     dtype = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+    folds = tokenizer.encode("A").ids == tokenizer.encode("a").ids
     return WordCache(
-        lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], dtype
+        lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], dtype, folds
     )
