@@ -18,7 +18,7 @@ import numpy as np
 # Unicode's White_Space property, as a character class; Python's own \s also
 # takes the separators U+001C to U+001F, which tokenizers do not.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-CACHE_BYTES = 120 << 20
+CACHE_BYTES = 200 << 20
 ENTRY_BYTES = 200
 
 
