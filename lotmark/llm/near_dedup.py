@@ -226,7 +226,8 @@ def near_duplicates(
         root = F.col("node") if roots is None else F.coalesce("component", "node")
         now = now.select("bucket", "node", root.alias("root"))
         # The smallest node at first, later the first of each of several random classes.
-        dealt = F.xxhash64(F.lit(turn), "bucket", "node")
+        # One order for all buckets: a node meets the same first nodes in most of its own.
+        dealt = F.xxhash64(F.lit(turn), "node")
         order, classes = (F.col("node"), 1) if turn == 0 else (dealt, FIRST_NODES)
         firsts = now.groupBy(F.col("bucket").alias("same"), F.pmod(dealt, F.lit(classes)).alias("class")).agg(
             F.min(F.struct(order.alias("order"), "node", "root")).alias("first")
