@@ -12,8 +12,9 @@ are alike.
 * The likelihood of all registers of a pair, given both set sizes, drops pairs
   that cannot reach the wanted similarity.
 * The rest is confirmed on the full sets.
-* Buckets that still hold several components get other first nodes, until a
-  round confirms no further link.
+* Buckets may still hold several components.  Sorted by further registers, nodes
+  that share most of them stand side by side, and each is paired with the few
+  before it.  Every round sorts by other registers, until one confirms no link.
 
 Words are cut at ASCII white space and A to Z count as lower case.  A document
 of fewer words is one shingle; one without words is linked with nothing.  Rows
@@ -25,11 +26,12 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import random
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotmark.llm.batches import slices
@@ -46,8 +48,10 @@ TOP = 32.0
 # A pair goes when any similarity that suffices is this much less likely, as a natural
 # logarithm, than the most likely one: about five standard deviations.
 UNLIKELY = 10.0
-# Nodes that a bucket's others are compared with in each later round.
-FIRST_NODES = 3
+# Nodes before it in its bucket that a node is compared with in each later round.
+NEIGHBOURS = 4
+# Bands by which a bucket is sorted.
+SORT_BANDS = 5
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -167,6 +171,46 @@ def band_members(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.explode(keys).alias("bucket"), "node")
 
 
+def first_pairs(members: DataFrame) -> DataFrame:
+    """Every node of a bucket with the smallest one."""
+    firsts = members.groupBy("bucket").agg(F.min("node").alias("first"))
+    pairs = members.join(firsts, "bucket").where(F.col("node") != F.col("first"))
+    return pairs.select("first", "node").distinct()
+
+
+def neighbour_pairs(nodes: DataFrame, turn: int) -> DataFrame:
+    """Nodes of different ``root`` that stand side by side in a sorted bucket.
+
+    The sort splits a large bucket over several tasks, and a node is in no more
+    pairs than ``NEIGHBOURS`` a band on either side.
+    """
+    width = 2 * BAND_REGISTERS
+    bands = range(REGISTERS // BAND_REGISTERS)
+    dealt = random.Random(turn)
+
+    def place(band: int) -> Column:
+        further = dealt.sample([other for other in bands if other != band], SORT_BANDS)
+        parts = [F.substring("registers", width * one + 1, width) for one in (band, *further)]
+        return F.struct(F.xxhash64(F.lit(band), parts[0]).alias("bucket"), F.concat(*parts[1:]).alias("order"))
+
+    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = [np.zeros(0, np.int64)] * 3
+        for batch in batches:
+            rows = [np.concatenate((old, new.to_numpy())) for old, new in zip(before, batch.columns, strict=True)]
+            bucket, node, root = rows
+            for back in range(1, NEIGHBOURS + 1):
+                tied = (bucket[back:] == bucket[:-back]) & (root[back:] != root[:-back])
+                a, b = node[back:][tied], node[:-back][tied]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["first", "node"]
+                )
+            before = [column[-NEIGHBOURS:] for column in rows]
+
+    placed = nodes.select(F.explode(F.array(*map(place, bands))).alias("at"), "node", "root")
+    placed = placed.select("at.bucket", "node", "root", "at.order").orderBy("bucket", "order", "node")
+    return placed.select("bucket", "node", "root").mapInArrow(beside, "first long, node long").distinct()
+
+
 def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, wanted: float) -> DataFrame:
     """Those of the ``first``, ``node`` pairs whose full sets are alike enough."""
 
@@ -212,36 +256,24 @@ def near_duplicates(
     members = band_members(nodes)
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = stored(members.join(shared, "bucket"), "bucket-members")
-    involved = members.select("node").distinct()
+    involved = stored(nodes.join(members.select("node").distinct(), "node").drop("digest"), "candidates")
     texts = stored(
         docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
-        .join(involved, "node")
+        .join(involved.select("node"), "node")
         .where("text is not null"),
         "candidate-texts",
     )
 
-    links, roots = None, None
-    for turn in itertools.count():
-        now = members if roots is None else members.join(roots, "node", "left")
-        root = F.col("node") if roots is None else F.coalesce("component", "node")
-        now = now.select("bucket", "node", root.alias("root"))
-        # The smallest node at first, later the first of each of several random classes.
-        # One order for all buckets: a node meets the same first nodes in most of its own.
-        dealt = F.xxhash64(F.lit(turn), "node")
-        order, classes = (F.col("node"), 1) if turn == 0 else (dealt, FIRST_NODES)
-        firsts = now.groupBy(F.col("bucket").alias("same"), F.pmod(dealt, F.lit(classes)).alias("class")).agg(
-            F.min(F.struct(order.alias("order"), "node", "root")).alias("first")
-        )
-        firsts = firsts.select("same", F.col("first.node").alias("first"), F.col("first.root").alias("first_root"))
-        pairs = now.join(firsts, (F.col("bucket") == F.col("same")) & (F.col("root") != F.col("first_root")))
-        found = confirmed_links(pairs.select("first", "node").distinct(), nodes, texts, wanted)
+    links = confirmed_links(first_pairs(members), involved, texts, wanted)
+    for turn in itertools.count(1):
+        roots = connected_components(links)
+        now = involved.join(roots, "node", "left").withColumn("root", F.coalesce("component", "node"))
+        found = confirmed_links(neighbour_pairs(now, turn), involved, texts, wanted)
         if found.isEmpty():
             break
-        links = found if links is None else links.unionAll(found)
-        roots = connected_components(links)
+        links = links.unionAll(found)
 
-    known = nodes.select("digest", "node")
-    linked = known.join(roots, "node", "left") if roots is not None else known.withColumn("component", F.col("node"))
+    linked = nodes.select("digest", "node").join(roots, "node", "left")
     classes = stored(linked.select("digest", F.coalesce("component", "node").alias("component_id")), "classes")
     result = sketches.where("digest is not null").join(classes, "digest", "left").select("id", "size", "component_id")
     alone = sketches.where("digest is null").select("id", "size", F.col("id").alias("component_id"))
