@@ -47,9 +47,20 @@ def to_money(col: Column | str) -> Column:
     return c.cast(MONEY)
 
 
-def surrogate_key(col: Column | str) -> Column:
-    """Lower-case hex MD5 of the UTF-8 bytes of a text key."""
-    return F.md5(F.col(col) if isinstance(col, str) else col)
+# Stands for a null among the parts of a composite key.
+NULL_KEY_PART = "_null_"
+
+
+def surrogate_key(*cols: Column | str) -> Column:
+    """Lower-case hex MD5 of the UTF-8 bytes of a text key.
+
+    Several columns are joined by hyphens, with a marker for nulls, so a null and an
+    empty text give different keys.  The key of a single null is null.
+    """
+    parts = [F.col(c) if isinstance(c, str) else c for c in cols]
+    if len(parts) == 1:
+        return F.md5(parts[0])
+    return F.md5(F.concat_ws("-", *(F.coalesce(part.cast("string"), F.lit(NULL_KEY_PART)) for part in parts)))
 
 
 def round_cents(col: Column) -> Column:

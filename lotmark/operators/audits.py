@@ -72,11 +72,15 @@ def fx_missing_runs(assets_history: DataFrame, exchange_rates: DataFrame) -> Dat
 
 
 def rate_reconciliation(exchange_rates: DataFrame, published: DataFrame) -> DataFrame:
-    """Every recorded USD->PLN rate next to the central-bank mid published by then."""
+    """Every recorded USD->PLN rate next to the central-bank mid published by then.
+
+    Publications are looked up once per distinct time, which grows with runs, not rows.
+    """
     rows = exchange_rates.where((F.col("from_currency") == PAIR[0]) & (F.col("to_currency") == PAIR[1]))
-    rows = rows.select(F.col("timestamp").alias("t"), "source", "rate", F.monotonically_increasing_id().alias("__id"))
+    rows = rows.select(F.col("timestamp").alias("t"), "source", "rate")
     pubs = usd_publications(published).withColumnRenamed("published_at", "t")
-    found = asof_last(rows, pubs, "t", ["effective_date", "mid"])
+    known = asof_last(rows.select("t").distinct(), pubs, "t", ["effective_date", "mid"])
+    found = rows.join(known.select("t", "effective_date", "mid"), "t", "left")
     diff = F.col("rate") - F.col("mid")
     return found.select(F.col("t").alias("fetched_at"), "source", "rate", "effective_date", "mid",
                         diff.alias("diff"), F.when(F.col("mid").isNotNull(), diff == 0).alias("matches"))

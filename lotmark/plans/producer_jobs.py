@@ -83,7 +83,7 @@ def publish(events: DataFrame, topics_path: str) -> None:
     With a Kafka connector on the classpath the same (topic, key, value)
     frame goes to ``df.write.format("kafka")`` unchanged.
     """
-    write_table(producer.event_messages(events), topics_path, mode="append")
+    producer.event_messages(events).write.mode("append").partitionBy("topic").parquet(topics_path)
 
 
 def run_producer_snapshot_run(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
