@@ -8,13 +8,14 @@ are alike.
 
 * Documents with equal sets are one node from the start.
 * Nodes that share all registers of a band fall into one bucket, and each is
-  paired with the bucket's first node, never with all others.
+  paired with the bucket's most central node: the one that shares most buckets with
+  others, as an original does among copies that were each edited on their own.
 * The likelihood of all registers of a pair, given both set sizes, drops pairs
   that cannot reach the wanted similarity.
 * The rest is confirmed on the full sets.
-* Buckets may still hold several components.  Sorted by further registers, nodes
-  that share most of them stand side by side, and each is paired with the few
-  before it.  Every round sorts by other registers, until one confirms no link.
+* Buckets may still hold several components.  There, every node outside the largest
+  one is compared with all nodes of the bucket on the full sets, many at a time, so
+  no pair that shares a bucket stays unjudged.
 
 Words are cut at ASCII white space and A to Z count as lower case.  A document
 of fewer words is one shingle; one without words is linked with nothing.  Rows
@@ -25,13 +26,11 @@ rows with an equal set, or null if there is none.
 from __future__ import annotations
 
 import hashlib
-import itertools
-import random
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotmark.llm.batches import slices
@@ -48,10 +47,12 @@ TOP = 32.0
 # A pair goes when any similarity that suffices is this much less likely, as a natural
 # logarithm, than the most likely one: about five standard deviations.
 UNLIKELY = 10.0
-# Nodes before it in its bucket that a node is compared with in each later round.
-NEIGHBOURS = 4
-# Bands by which a bucket is sorted.
-SORT_BANDS = 5
+# Shingles on either side of a block of nodes that one step compares with each other,
+# and how many a node counts for besides its own.
+BLOCK_SHINGLES = 200_000
+NODE_SHINGLES = 200
+# Shingles that are counted at once in a block.
+COUNTED = 4096
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -171,44 +172,113 @@ def band_members(nodes: DataFrame) -> DataFrame:
     return nodes.select(F.explode(keys).alias("bucket"), "node")
 
 
-def first_pairs(members: DataFrame) -> DataFrame:
-    """Every node of a bucket with the smallest one."""
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("first"))
-    pairs = members.join(firsts, "bucket").where(F.col("node") != F.col("first"))
-    return pairs.select("first", "node").distinct()
+def with_first(members: DataFrame) -> DataFrame:
+    """``bucket``, ``node`` and ``first``, the bucket's most central node.
 
-
-def neighbour_pairs(nodes: DataFrame, turn: int) -> DataFrame:
-    """Nodes of different ``root`` that stand side by side in a sorted bucket.
-
-    The sort splits a large bucket over several tasks, and a node is in no more
-    pairs than ``NEIGHBOURS`` a band on either side.
+    A node is the more central the more members its buckets have together; of equal
+    ones the smallest leads.  All buckets follow one order, so they share first nodes.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(sizes, "bucket"), "shared-buckets")
+    weights = members.groupBy("node").agg((-F.sum("n")).alias("order"))
+    firsts = members.join(weights, "node").groupBy("bucket").agg(F.min(F.struct("order", "node")).alias("least"))
+    return members.join(firsts, "bucket").select("bucket", "node", F.col("least.node").alias("first"))
+
+
+def tied_roots(
+    roots: np.ndarray, left: np.ndarray, right: np.ndarray, sets: list[np.ndarray], wanted: float
+) -> list[tuple[int, int]]:
+    """Roots to link, as some node of ``left`` and one of ``right`` below them are alike enough."""
+    sizes = np.array([len(one) for one in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several nodes get a column.
+    several = times > 1
+    held = several[column]
+    owner, column = np.repeat(np.arange(len(sets)), sizes)[held], (np.cumsum(several) - 1)[column[held]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    rows, others = np.flatnonzero(left), np.flatnonzero(right)
+    common = np.zeros((len(rows), len(others)), np.float32)
+    for start in range(0, int(several.sum()), COUNTED):
+        a, b = np.searchsorted(column, (start, start + COUNTED))
+        has = np.zeros((len(sets), COUNTED), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        common += has[rows] @ has[others].T
+    common = common.astype(np.float64)
+    alike = common >= wanted * (sizes[rows][:, None] + sizes[others] - common)
+    found, now = [], roots.copy()
+    for row, near in zip(rows, alike, strict=True):
+        for other in np.unique(now[others[near]]):
+            if other != now[row]:
+                found.append((int(now[row]), int(other)))
+                now[now == other] = now[row]
+    return found
+
+
+def remaining_links(members: DataFrame, nodes: DataFrame, texts: DataFrame, wanted: float) -> DataFrame:
+    """Links between the ``root`` of nodes that share a bucket and are alike enough.
+
+    Pairs with a bucket's first node are known.  Of the other nodes, those outside the
+    largest component are compared with all.  A large bucket is cut into blocks, each
+    of some nodes from outside and some of all, so that no task holds it as a whole.
     """
-    width = 2 * BAND_REGISTERS
-    bands = range(REGISTERS // BAND_REGISTERS)
-    dealt = random.Random(turn)
 
-    def place(band: int) -> Column:
-        further = dealt.sample([other for other in bands if other != band], SORT_BANDS)
-        parts = [F.substring("registers", width * one + 1, width) for one in (band, *further)]
-        return F.struct(F.xxhash64(F.lit(band), parts[0]).alias("bucket"), F.concat(*parts[1:]).alias("order"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = None, []
 
-    def beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = [np.zeros(0, np.int64)] * 3
-        for batch in batches:
-            rows = [np.concatenate((old, new.to_numpy())) for old, new in zip(before, batch.columns, strict=True)]
-            bucket, node, root = rows
-            for back in range(1, NEIGHBOURS + 1):
-                tied = (bucket[back:] == bucket[:-back]) & (root[back:] != root[:-back])
-                a, b = node[back:][tied], node[:-back][tied]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["first", "node"]
-                )
-            before = [column[-NEIGHBOURS:] for column in rows]
+        def found() -> pa.RecordBatch:
+            roots, left, right, sets = zip(*held, strict=True)
+            links = tied_roots(np.array(roots), np.array(left), np.array(right), list(sets), wanted)
+            return pa.RecordBatch.from_pylist([{"first": a, "node": b} for a, b in links], schema=kinds)
 
-    placed = nodes.select(F.explode(F.array(*map(place, bands))).alias("at"), "node", "root")
-    placed = placed.select("at.bucket", "node", "root", "at.order").orderBy("bucket", "order", "node")
-    return placed.select("bucket", "node", "root").mapInArrow(beside, "first long, node long").distinct()
+        kinds = pa.schema([("first", pa.int64()), ("node", pa.int64())])
+        for batch in slices(batches, "text"):
+            for *now, root, left, right, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if now != block and held:
+                    yield found()
+                    held = []
+                block = now
+                held.append((root, left, right, shingles(text.encode())))
+        if held:
+            yield found()
+
+    weighed = nodes.select("node", "root", (F.col("size") + NODE_SHINGLES).alias("weight"))
+    rest = stored(members.where("node <> first").select("bucket", "node").join(weighed, "node"), "remaining-members")
+    parts = rest.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("x"))
+    buckets = parts.groupBy("bucket").agg(
+        F.count("*").alias("n"),
+        F.sum("weight").alias("total"),
+        F.bit_xor("x").alias("x"),
+        F.max(F.struct("weight", "root")).alias("main"),
+    )
+    # Buckets with the same nodes are compared once.
+    buckets = buckets.where("n > 1").groupBy("x", "n", "total").agg(F.min(F.struct("bucket", "main")).alias("one"))
+    buckets = buckets.select(
+        "one.bucket",
+        F.col("one.main.root").alias("main"),
+        F.ceil((F.col("total") - F.col("one.main.weight")) / BLOCK_SHINGLES).alias("lefts"),
+        F.ceil(F.col("total") / BLOCK_SHINGLES).alias("rights"),
+    )
+    placed = rest.join(buckets, "bucket").select(
+        "bucket",
+        "node",
+        "root",
+        F.when(F.col("root") != F.col("main"), F.expr("pmod(xxhash64(node, 1), lefts)")).alias("l"),
+        F.expr("pmod(xxhash64(node, 2), rights)").alias("r"),
+        F.expr("sequence(0L, lefts - 1)").alias("lefts"),
+        F.expr("sequence(0L, rights - 1)").alias("rights"),
+    )
+    blocks = F.expr(
+        "explode(array_union(transform(lefts, x -> struct(x as a, r as b)),"
+        " if(l is null, array(), transform(rights, x -> struct(l as a, x as b)))))"
+    )
+    placed = placed.select("bucket", "node", "root", "l", "r", blocks.alias("at"))
+    placed = placed.select(
+        "bucket", "at.a", "at.b", "node", "root", F.expr("l <=> at.a").alias("left"), F.expr("r = at.b").alias("right")
+    )
+    dealt = placed.join(texts, "node").select("bucket", "a", "b", "root", "left", "right", "text")
+    dealt = dealt.repartition("bucket", "a", "b").sortWithinPartitions("bucket", "a", "b")
+    return stored(dealt.mapInArrow(run, "first long, node long"), "remaining-links")
 
 
 def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, wanted: float) -> DataFrame:
@@ -253,9 +323,7 @@ def near_duplicates(
     nodes = named.groupBy("digest").agg(F.min(F.struct("id", "size", "registers")).alias("least"))
     nodes = stored(nodes.select("digest", "least.*").withColumnRenamed("id", "node"), "nodes")
 
-    members = band_members(nodes)
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "bucket-members")
+    members = stored(with_first(band_members(nodes)), "bucket-members")
     involved = stored(nodes.join(members.select("node").distinct(), "node").drop("digest"), "candidates")
     texts = stored(
         docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
@@ -264,14 +332,11 @@ def near_duplicates(
         "candidate-texts",
     )
 
-    links = confirmed_links(first_pairs(members), involved, texts, wanted)
-    for turn in itertools.count(1):
-        roots = connected_components(links)
-        now = involved.join(roots, "node", "left").withColumn("root", F.coalesce("component", "node"))
-        found = confirmed_links(neighbour_pairs(now, turn), involved, texts, wanted)
-        if found.isEmpty():
-            break
-        links = links.unionAll(found)
+    pairs = members.where("node <> first").select("first", "node").distinct()
+    links = confirmed_links(pairs, involved, texts, wanted)
+    roots = connected_components(links)
+    now = involved.join(roots, "node", "left").withColumn("root", F.coalesce("component", "node"))
+    roots = connected_components(links.unionAll(remaining_links(members, now, texts, wanted)))
 
     linked = nodes.select("digest", "node").join(roots, "node", "left")
     classes = stored(linked.select("digest", F.coalesce("component", "node").alias("component_id")), "classes")

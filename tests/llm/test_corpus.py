@@ -10,6 +10,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lotmark.llm import (
@@ -128,6 +129,30 @@ def test_near_copies(docs, rows, none, odd):
     assert near_dedup.near_duplicates(odd).count() == 7
 
 
+def test_near_copies_edited_on_their_own(spark):
+    draw = random.Random(5)
+    base = words(30, 200).split()
+    # Made-up edits: four words far from each other are replaced in every copy.
+    copies = [list(base) for _ in range(1500)]
+    for n, copy in enumerate(copies):
+        for part in range(4):
+            copy[50 * part + draw.randrange(5, 45)] = f"edit{n}x{part}"
+    frame = spark.createDataFrame([*((i, " ".join(c)) for i, c in enumerate([*copies, base]))], "doc_id long, text string")
+    found = near_dedup.near_duplicates(frame.repartition(8)).collect()
+    assert {r.component_id for r in found} == {0}
+
+
+def test_blocks_of_a_bucket_miss_no_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 900)
+    # Pairs of alike texts, all in one bucket whose first node is like none of them.
+    rows = [(2 * i + k, f"{words(40 + i, 60)} end{k}") for i in range(12) for k in range(2)]
+    texts = spark.createDataFrame(rows, "node long, text string")
+    nodes = texts.select("node", F.col("node").alias("root"), F.lit(57).cast("long").alias("size"))
+    members = nodes.select(F.lit(1).cast("long").alias("bucket"), "node", F.lit(-1).cast("long").alias("first"))
+    found = near_dedup.remaining_links(members, nodes, texts, 0.75).collect()
+    assert {(min(r), max(r)) for r in found} == {(2 * i, 2 * i + 1) for i in range(12)}
+
+
 def test_components_of_small_and_large_graphs_agree(spark, monkeypatch):
     edges = spark.createDataFrame([(i, i + 3) for i in range(0, 60, 2)] + [(100, 99), (5, 5)], "a long, b long")
     small = sorted(components.connected_components(edges).collect())
