@@ -1,11 +1,12 @@
 """Removal of lines that a document shares with an earlier one, by alignment.
 
-Every line that occurs in several documents ties each of them to the first
-document that holds it, so the pairs to compare grow with the lines and not with
-the square of a line's documents.  Both line sequences of a pair are aligned by
-patience: lines that occur once in each document and keep their order are fixed
-points, and each grows over the equal lines around it.  Aligned blocks of at
-least ``LEAST_CHARS`` characters go from the later document.
+A run is a line, or the fewest lines in a row, of ``LEAST_CHARS`` characters.  Every
+run that occurs in several documents ties each of them to the first document that
+holds it once, and to the first that holds it at all, so the pairs to compare grow
+with the lines and not with the square of a run's documents.  Both line sequences of
+a pair are aligned by patience: lines and runs that occur once in each document and
+keep their order are fixed points, and each grows over the equal lines around it.
+Aligned blocks of at least ``LEAST_CHARS`` characters go from the later document.
 
 Lines are compared without white space at their ends; blank ones are no lines.
 Null texts count as empty.  Documents are ordered by id, nulls first, then by a
@@ -17,7 +18,7 @@ from __future__ import annotations
 import bisect
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +26,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotmark.llm.batches import slices
+from lotmark.llm.near_dedup import ODD, mix
 from lotmark.llm.stored import stored
 
 LEAST_CHARS = 40
 
 
-def aligned(a: list[int], b: list[int]) -> list[tuple[int, int, int]]:
-    """Common blocks of two sequences: start in each, and length."""
+def line_runs(lines: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs of a document: hash, start, and how often each occurs.
+
+    They are the shortest from each line on and up to each line, so those inside a
+    block of enough characters cover all its lines.
+    """
+    n = len(lines)
+    ends = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+    after = np.searchsorted(ends, ends[:-1] + LEAST_CHARS)
+    before = np.searchsorted(ends, ends[1:] - LEAST_CHARS, side="right") - 1
+    starts = np.concatenate((np.flatnonzero(after <= n), before[before >= 0]))
+    stops = np.concatenate((after[after <= n], np.flatnonzero(before >= 0) + 1))
+    starts, stops = np.divmod(np.unique(starts * (n + 1) + stops), n + 1)
+    # A run's hash weighs its lines by place, counted from its start.
+    weights, back = (np.full(n + 1, base, np.uint64) for base in (ODD, pow(int(ODD), -1, 1 << 64)))
+    weights[0] = back[0] = 1
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(mix(lines.astype(np.uint64)) * np.multiply.accumulate(weights)[:n], out=sums[1:])
+    hashes = mix((sums[stops] - sums[starts]) * np.multiply.accumulate(back)[starts] + (stops - starts).astype(np.uint64))
+    hashes, first, times = np.unique(hashes, return_index=True, return_counts=True)
+    return hashes, starts[first], times
+
+
+def aligned(a: list[int], b: list[int], further: Iterable[tuple[int, int]] = ()) -> list[tuple[int, int, int]]:
+    """Common blocks of two sequences: start in each, and length.
+
+    ``further`` are fixed points besides the lines that occur once in each.
+    """
     once = [{line for line, n in Counter(side).items() if n == 1} for side in (a, b)]
     place = {line: i for i, line in enumerate(a) if line in once[0]}
     points = [(place[line], j) for j, line in enumerate(b) if line in once[1] and line in place]
+    points = sorted({*points, *further}, key=lambda point: point[1])
     # The longest run of fixed points whose order agrees: piles topped by least places.
     tops: list[int] = []
     piles: list[int] = []
@@ -81,11 +110,29 @@ def shared_lines(rows: DataFrame) -> DataFrame:
                 [batch.column("id"), batch.column("tie"), lines, lengths], ["id", "tie", "lines", "lengths"]
             )
 
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = (batch.column(name).to_pylist() for name in ("lines", "lengths"))
+            found = [line_runs(np.array(lines), np.array(lengths)) for lines, lengths in zip(*sides, strict=True)]
+            if found:
+                doc = pa.array(np.repeat(np.arange(len(found)), [len(hashes) for hashes, _, _ in found]))
+                run = pa.array(np.concatenate([hashes for hashes, _, _ in found]).astype(np.int64))
+                once = pa.array(np.concatenate([times for _, _, times in found]) == 1)
+                ids = [batch.column(name).take(doc) for name in ("id", "tie")]
+                yield pa.RecordBatch.from_arrays([*ids, run, once], ["id", "tie", "run", "once"])
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for row in batch.to_pylist():
-                for _, start, length in aligned(row["first_lines"], row["lines"]):
+                runs = []
+                for side in ("first_", ""):
+                    hashes, starts, times = line_runs(np.array(row[f"{side}lines"]), np.array(row[f"{side}lengths"]))
+                    runs.append((hashes[times == 1], starts[times == 1]))
+                (a, places_a), (b, places_b) = runs
+                _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+                further = zip(places_a[in_a].tolist(), places_b[in_b].tolist(), strict=True)
+                for _, start, length in aligned(row["first_lines"], row["lines"], further):
                     block = range(start, start + length)
                     if sum(row["lengths"][i] for i in block) >= LEAST_CHARS:
                         out += [{"id": row["id"], "tie": row["tie"], "line": i} for i in block]
@@ -95,12 +142,18 @@ def shared_lines(rows: DataFrame) -> DataFrame:
     docs = rows.mapInArrow(hashed, "id long, tie long, lines array<long>, lengths array<int>")
     docs = stored(docs.where(F.size("lines") > 0).distinct(), "document-lines")
     doc = F.struct("id", "tie")
-    lines = docs.select(doc.alias("doc"), F.explode(F.array_distinct("lines")).alias("line"))
-    firsts = lines.groupBy("line").agg(F.min("doc").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = lines.join(stored(firsts, "first-holders"), "line").where("doc > first").select("first", "doc").distinct()
+    runs = docs.select("id", "tie", "lines", "lengths").mapInArrow(listed, "id long, tie long, run long, once boolean")
+    runs = runs.select(doc.alias("doc"), "run", "once")
+    firsts = runs.groupBy("run").agg(
+        F.min("doc").alias("any"), F.min(F.when(F.col("once"), F.col("doc"))).alias("single"), F.count("*").alias("n")
+    )
+    firsts = stored(firsts.where("n > 1").select("run", "any", "single"), "first-holders")
+    holders = runs.join(firsts, "run").select("doc", F.explode(F.array_distinct(F.array("any", "single"))).alias("first"))
+    pairs = holders.where("doc > first").distinct()
     later = docs.select(doc.alias("doc"), "id", "tie", "lines", "lengths")
-    earlier = docs.select(doc.alias("first"), F.col("lines").alias("first_lines"))
-    both = pairs.join(later, "doc").join(earlier, "first").select("id", "tie", "lines", "lengths", "first_lines")
+    earlier = docs.select(doc.alias("first"), F.col("lines").alias("first_lines"), F.col("lengths").alias("first_lengths"))
+    both = pairs.join(later, "doc").join(earlier, "first")
+    both = both.select("id", "tie", "lines", "lengths", "first_lines", "first_lengths")
     found = both.mapInArrow(compared, "id long, tie long, line long")
     return found.groupBy("id", "tie").agg(F.collect_set("line").alias("removed"))
 

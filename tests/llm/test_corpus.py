@@ -185,6 +185,17 @@ def test_aligned_lines_leave_the_earlier_document(docs, rows, none, odd):
     assert aligned_lines.remove_aligned_lines(odd).count() == 7
 
 
+def test_shared_lines_go_whichever_earlier_document_holds_them(spark):
+    line, left, right = "a line of more than forty characters, shared", "twenty-four characters a", "twenty-four characters b"
+    texts = [
+        f"{line}\none\n{line}", f"two\n{line}", f"three\n{line}",
+        f"{left}\nfour", f"{right}\nfive", f"{left}\n{right}\nsix", f"{left}\n{right}\nseven",
+    ]  # fmt: off
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in aligned_lines.remove_aligned_lines(frame).collect()}
+    assert found == dict(enumerate(texts)) | {2: "three", 6: "seven"}
+
+
 def test_quality_votes_on_held_out_labels(spark, none):
     good = [(i, words(i, 80)) for i in range(200)]
     poor = [(i, words(i, 80).upper().replace(" ", "!! ")) for i in range(200, 400)]
