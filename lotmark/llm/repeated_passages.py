@@ -16,6 +16,9 @@ form a segment.  Equal windows have equal anchors, wherever they lie.
 3. First occurrences that share an anchor but differ in text are noted in
    another such table, so that only their texts are moved, and are indexed by a suffix array sorted to ``WINDOW`` bytes.  Windows of equal rank
    are one run; its sample is the earliest place, and the rest are repeats.
+4. An anchor at the edge of a common passage has as many different segments as the
+   passage has places.  Where they are more than one task should hold, each of their
+   windows is grouped by a hash of its bytes instead, which finds the same repeats.
 
 Null texts count as empty.  Rows are ordered by id, nulls first, then by a hash
 of the text; rows with the same id and text are one document and keep the same
@@ -48,6 +51,8 @@ PARTS = 64
 PART_BITS = CELL_BITS - 6
 # Text that is indexed at once.
 INDEX_BYTES = 4 << 20
+# Different segments of one anchor that are indexed together; none is longer than two windows.
+MOST_TEXTS = INDEX_BYTES // (2 * WINDOW)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -115,11 +120,21 @@ class Segments:
 
     def contents(self) -> np.ndarray:
         """A hash of each segment's text."""
+        return mix(self.sums(self.at, self.stops()) + self.windows.astype(np.uint64))
+
+    def sums(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Sums of the bytes between places, weighed by their distance from the start."""
         size = 1 << len(self.text).bit_length()
         sums = np.zeros(len(self.text) + 1, np.uint64)
         np.cumsum(LETTER_VALUES[self.text] * powers(int(STEP), size)[: len(self.text)], out=sums[1:])
-        found = (sums[self.stops()] - sums[self.at]) * powers(int(BACK), size)[self.at]
-        return mix(found + self.windows.astype(np.uint64))
+        return (sums[stops] - sums[starts]) * powers(int(BACK), size)[starts]
+
+    def single_windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Segment, distance from its start and a hash of the bytes of every window."""
+        owner = np.repeat(np.arange(len(self.at)), self.windows)
+        further = np.arange(len(owner)) - np.repeat(np.cumsum(self.windows) - self.windows, self.windows)
+        starts = self.at[owner] + further
+        return owner, further, mix(self.sums(starts, starts + WINDOW))
 
 
 LETTER_VALUES = mix(np.arange(256, dtype=np.uint64) + STEP)
@@ -193,8 +208,11 @@ def noted_places(segments: DataFrame) -> np.ndarray:
     return met_twice(segments.select("id", "tie", "start").mapInArrow(run, "part long, cells binary"))
 
 
-def noted_segments(rows: DataFrame, table: Broadcast, with_text: bool) -> DataFrame:
-    """Segments whose anchor is in the table, or, with their text, those whose place is."""
+def noted_segments(rows: DataFrame, table: Broadcast, with_text: bool, crowded: np.ndarray | None = None) -> DataFrame:
+    """Segments whose anchor is in the table, or, with their text, those whose place is.
+
+    Those of ``crowded`` anchors are left to ``crowded_repeats``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", CACHED_BYTES):
@@ -204,7 +222,10 @@ def noted_segments(rows: DataFrame, table: Broadcast, with_text: bool) -> DataFr
                 hashes = place_hashes(batch.column("id").take(doc), batch.column("tie").take(doc), found.start)
             else:
                 hashes = found.anchor
-            found.keep(is_noted(table.value, hashes))
+            chosen = is_noted(table.value, hashes)
+            if crowded is not None:
+                chosen &= ~np.isin(found.anchor.astype(np.int64), crowded)
+            found.keep(chosen)
             doc = pa.array(found.doc)
             columns = [batch.column("id").take(doc), batch.column("tie").take(doc)]
             columns += [pa.array(a) for a in (found.start, found.windows, found.anchor.astype(np.int64))]
@@ -280,6 +301,32 @@ def variant_repeats(variants: DataFrame) -> DataFrame:
     return dealt.mapInArrow(run, "id long, tie long, start long, windows long")
 
 
+def crowded_repeats(rows: DataFrame, places: Broadcast, crowded: np.ndarray) -> DataFrame:
+    """Repeated windows among the noted segments of anchors that have very many."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", CACHED_BYTES):
+            found = Segments(_texts(batch))
+            found.keep(np.isin(found.anchor.astype(np.int64), crowded))
+            doc = pa.array(found.doc)
+            hashes = place_hashes(batch.column("id").take(doc), batch.column("tie").take(doc), found.start)
+            found.keep(is_noted(places.value, hashes))
+            if not len(found.at):
+                continue
+            owner, further, content = found.single_windows()
+            doc = pa.array(found.doc[owner])
+            columns = [batch.column("id").take(doc), batch.column("tie").take(doc)]
+            numbers = (found.start[owner] + further, found.anchor[owner].astype(np.int64), content.astype(np.int64))
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, numbers)], names)
+
+    names = ["id", "tie", "start", "anchor", "content"]
+    windows = rows.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+    place = F.struct("id", "tie", "start")
+    first = windows.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = windows.join(first, ["anchor", "content"]).where(place > F.col("first"))
+    return copies.select("id", "tie", "start", F.lit(1).cast("long").alias("windows"))
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``row`` (all columns but the text), ``n_bytes``, ``spans`` and ``kept``.
 
@@ -301,10 +348,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copied = first.where("n > 1").select("anchor", "content", "first")
     copies = segments.join(copied, ["anchor", "content"]).where(place > F.col("first"))
 
-    shared = first.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1").select("anchor")
+    shared = stored(first.groupBy("anchor").agg(F.count("*").alias("texts")).where("texts > 1"), "shared-anchors")
     places = spark.sparkContext.broadcast(noted_places(first.join(shared, "anchor").select("first.*")))
-    variants = noted_segments(long_rows, places, True)
+    crowded = np.array([row.anchor for row in shared.where(F.col("texts") > MOST_TEXTS).collect()], np.int64)
+    variants = noted_segments(long_rows, places, True, crowded)
     found = copies.select("id", "tie", "start", "windows").unionAll(variant_repeats(variants))
+    if len(crowded):
+        found = found.unionAll(crowded_repeats(long_rows, places, crowded))
     spans = found.groupBy("id", "tie").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("found"))
     spans = stored(spans.toDF("span_id", "span_tie", "found"), "repeated-spans")
 

@@ -263,6 +263,20 @@ def test_repeated_passages_go_from_later_places(docs, rows, none, odd):
     assert repeated_passages.rewrite(docs).columns == docs.columns
 
 
+def test_repeats_at_anchors_with_many_segments(spark, monkeypatch):
+    passage = words(2, 60)
+    texts = [(i, f"{words(100 + i, 20)} {passage} {words(200 + i % 7, 20)}") for i in range(40)]
+    frame = spark.createDataFrame([*texts, (None, passage), (50, "na " * 200)], "doc_id long, text string")
+    few = sorted(repeated_passages.remove_repeats(frame).collect(), key=str)
+    monkeypatch.setattr(repeated_passages, "MOST_TEXTS", 1)
+    # No segments are left to be indexed in one task.
+    indexed = []
+    index = repeated_passages.variant_repeats
+    monkeypatch.setattr(repeated_passages, "variant_repeats", lambda rows: indexed.append(rows.count()) or index(rows))
+    assert sorted(repeated_passages.remove_repeats(frame).collect(), key=str) == few
+    assert indexed == [0] and sum(len(row.spans) for row in few) >= 40
+
+
 def test_fingerprints_follow_edits(docs, rows, none, odd):
     found = {r.doc_id: r for r in phrase_fingerprint.compare_edits(docs).collect()}
     assert len(found) == len(rows)
