@@ -4,7 +4,8 @@ Markup is stripped so that every block element becomes a line.  Lines of menus,
 headers, footers, forms, adverts, notices, comments and the like, and lines that
 are mostly links, count as empty.  The text lengths are summed over a sliding
 window of lines: the article begins where the sum surges and ends where it dives
-to nothing, and the lines between are kept.  A page that marks its article is
+to nothing, and the lines between are kept.  An advert or the like inside it only
+pauses the reading.  A page that marks its article is
 read inside that mark only, where any text makes a surge.
 
 Null pages count as empty and give an empty text; so do pages without text.
@@ -127,6 +128,8 @@ def main_text(page: str) -> str:
     surge = 1 if marked else min(SURGE, max(sums, default=0))
     kept, reading = [], False
     for (text, length, _), total in zip(lines, sums, strict=True):
+        if not text:
+            continue
         reading = total > 0 and (reading or (total >= surge and length > 0))
         if reading and length:
             kept.append(text)

@@ -173,6 +173,8 @@ def test_main_text_of_pages(spark):
     assert found[2] == found[3] == ""
     assert found[4] == ("long text " * 20).strip() + "\nEnd."
     assert found[5].startswith("cut")
+    pause = plain.replace("<p>End.", "<div class=ad>Buy</div><p>End.")
+    assert main_text.main_text(pause) == found[4]
 
 
 def test_aligned_lines_leave_the_earlier_document(docs, rows, none, odd):
