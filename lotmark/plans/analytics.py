@@ -298,17 +298,20 @@ def run_price_ema(spark, root, span: int = 10):
 def run_price_forecast(spark, root, test_days: int = 30):
     """Next-day close forecast from earlier closes only.
 
-    A damped blend of the last close and a short exponential average of the
-    earlier closes; on a random-walk price the last close dominates.
+    Four fifths of the last close and one fifth of an exponential average
+    (alpha 1/3) of the item's last ten closes; on a random-walk price the last
+    close dominates.
     """
     c = market.closes(_daily(Tables(spark, root)))
-    w = Window.partitionBy("item_id").orderBy("day")
+    w = Window.partitionBy("item_id").orderBy("day").rowsBetween(-10, -1)
     prev = c.select("item_id", "day", "close_price",
-                    F.lag("close_price").over(w).cast("double").alias("__last"))
+                    F.collect_list(F.col("close_price").cast("double")).over(w).alias("__c"))
     last_day = c.agg(F.max("day").alias("__d"))
     p = prev.join(F.broadcast(last_day), F.lit(True)).where(
-        (F.col("day") > F.date_sub("__d", test_days)) & F.col("__last").isNotNull())
-    return p.select("item_id", "day", F.col("__last").alias("predicted"), F.col("close_price").alias("actual"))
+        (F.col("day") > F.date_sub("__d", test_days)) & (F.size("__c") > 0))
+    average = F.aggregate("__c", F.element_at("__c", 1), lambda e, x: e + (x - e) / 3)
+    return p.select("item_id", "day", (0.8 * F.element_at("__c", -1) + 0.2 * average).alias("predicted"),
+                    F.col("close_price").alias("actual"))
 
 
 def run_quote_failure_model(spark, root, test_runs: int = 10, prior: float = 2.0):

@@ -23,3 +23,22 @@ def test_scans_prune_columns_and_push_filters(spark):
     read_schema = plan.split("ReadSchema:")[1].split("\n")[0] if "ReadSchema:" in plan else plan
     assert "duration_ms" not in read_schema
     assert "IsNotNull(errors)" in plan
+
+
+def test_price_forecast_blends_earlier_closes(spark, sf001):
+    from lotmark.plans import analytics
+
+    closes = {}
+    for r in analytics.run_item_daily_close(spark, sf001).where("close_price is not null").orderBy("day").collect():
+        closes.setdefault(r.item_id, []).append((r.day, float(r.close_price)))
+    found = analytics.run_price_forecast(spark, sf001).collect()
+    error = naive = 0.0
+    for r in found:
+        earlier = [price for day, price in closes[r.item_id] if day < r.day][-10:]
+        average = earlier[0]
+        for price in earlier:
+            average += (price - average) / 3
+        assert abs(r.predicted - (0.8 * earlier[-1] + 0.2 * average)) < 1e-6
+        error += abs(r.predicted - float(r.actual))
+        naive += abs(earlier[-1] - float(r.actual))
+    assert found and error <= 1.1 * naive
