@@ -48,7 +48,7 @@ def to_money(col: Column | str) -> Column:
 
 
 # Stands for a null among the parts of a composite key.
-NULL_KEY_PART = "_null_"
+NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 
 def surrogate_key(*cols: Column | str) -> Column:
@@ -121,8 +121,16 @@ def _billionths(amount: Column) -> Column:
     return ((whole * scale) + (fraction * scale).cast(T.DecimalType(10, 0))).cast(T.DecimalType(29, 0))
 
 
-def ratio_round9_times100(num: Column, den: Column) -> Column:
-    """100 * round9(num / den), exact; null when den is 0 or either is null.
+def times_rate(amount: Column, rate: Column) -> Column:
+    """amount * rate with all 18 places (exact), for amounts below 10^19 and rates below 10^9."""
+    whole, fraction = _split(amount)
+    exact = T.DecimalType(38, 18)
+    rate = rate.cast(_RATE_T)
+    return ((whole.cast(_LONG_T) * rate).cast(exact) + (fraction * rate).cast(exact)).cast(exact)
+
+
+def _ratio_billionths(num: Column, den: Column) -> Column:
+    """round9(num / den) * 10^9 as an exact whole number; null when den is 0 or either is null.
 
     num and den are 9-place decimals.  With n = num * 10^9 and d = den * 10^9
     as integers, round9(n / d) * 10^9 = floor((2|n| * 10^9 + |d|) / (2|d|))
@@ -135,8 +143,18 @@ def ratio_round9_times100(num: Column, den: Column) -> Column:
     b = (d * F.lit(2).cast(T.DecimalType(1, 0))).cast(T.DecimalType(30, 0))
     k = ((a - a % b) / F.nullif(b, F.lit(0).cast(T.DecimalType(30, 0)))).cast(T.DecimalType(31, 0))
     signed = F.when(F.signum(num) * F.signum(den) < 0, -k).otherwise(k)
-    pct = signed * F.lit("0.0000001").cast(T.DecimalType(7, 7))
-    return F.when(den == 0, F.lit(None)).otherwise(round_cents(pct))
+    return F.when(den != 0, signed)
+
+
+def ratio_round9(num: Column, den: Column) -> Column:
+    """num / den rounded half away from zero to 9 places (exact); null when den is 0."""
+    billionth = F.lit("0.000000001").cast(T.DecimalType(9, 9))
+    return (_ratio_billionths(num, den).cast(T.DecimalType(28, 0)) * billionth).cast(MONEY)
+
+
+def ratio_round9_times100(num: Column, den: Column) -> Column:
+    """100 * round9(num / den), rounded to 2 places; null when den is 0 or either is null."""
+    return round_cents(_ratio_billionths(num, den) * F.lit("0.0000001").cast(T.DecimalType(7, 7)))
 
 
 _OBJECT_START = r"\A[ \t\r\n]*\{"

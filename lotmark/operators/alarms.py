@@ -43,37 +43,20 @@ def duration_alarm(metrics: DataFrame, period: str = PERIOD) -> DataFrame:
     return agg.select("job", *_window_cols(), "max_ms", (F.col("max_ms") >= _threshold_col()).alias("breached"))
 
 
-def run_alarms(metrics: DataFrame, period: str = PERIOD) -> DataFrame:
-    """Both alarms in one aggregate pass: one row per job, period and alarm with a value."""
-    agg = metrics.groupBy("job", F.window("ts", period).alias("__w")).agg(
-        F.sum("errors").cast("bigint").alias("__errors"),
-        F.max("duration_ms").alias("__max_ms"))
-    return alarm_rows(agg)
-
-
-def alarm_rows(agg: DataFrame) -> DataFrame:
-    """Unpivot per-window sums and maxima into alarm rows."""
+def alarm_rows(agg: DataFrame, period: str = PERIOD) -> DataFrame:
+    """Per job, period and alarm with a value: the sum of errors and the longest duration."""
     rows = F.array(
-        F.struct(F.lit("errors").alias("alarm"), F.col("__errors").alias("value"),
-                 (F.col("__errors") >= 1).alias("breached")),
+        F.struct(F.lit("errors").alias("alarm"), F.col("errors").alias("value"),
+                 (F.col("errors") >= 1).alias("breached")),
         F.struct(F.lit("duration").alias("alarm"),
-                 F.when(F.col("job").isin(*DURATION_THRESHOLDS_MS), F.col("__max_ms")).alias("value"),
-                 (F.col("__max_ms") >= _threshold_col()).alias("breached")),
+                 F.when(F.col("job").isin(*DURATION_THRESHOLDS_MS), F.col("max_ms")).alias("value"),
+                 (F.col("max_ms") >= _threshold_col()).alias("breached")),
     )
-    out = agg.select("job", *_window_cols(), F.inline(rows))
+    end = F.col("window_start") + F.expr(f"interval {period}")
+    out = agg.select("job", "window_start", end.alias("window_end"), F.inline(rows))
     return out.where(F.col("value").isNotNull())
 
 
-def hourly_job_metrics(metrics: DataFrame) -> DataFrame:
-    """Per job and hour: invocations, summed errors, longest and mean duration."""
-    agg = metrics.groupBy("job", F.window("ts", "1 hour").alias("__w")).agg(
-        F.count(F.lit(1)).alias("invocations"),
-        F.sum("errors").cast("bigint").alias("errors"),
-        F.max("duration_ms").alias("max_ms"),
-        F.avg("duration_ms").alias("mean_ms"))
-    return agg.select("job", F.col("__w.start").alias("window_start"), "invocations", "errors", "max_ms", "mean_ms")
-
-
 def duration_outliers(metrics: DataFrame, k: float = 5.0) -> DataFrame:
     """Invocations slower than median + k * MAD of their job (exact order statistics).
 

@@ -9,6 +9,7 @@ involved (runs, rate publications) grow with time, not with data volume.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -234,3 +235,43 @@ def fetch_status_counts(quote_responses: DataFrame, fx_responses: DataFrame) ->
     status = F.coalesce(F.col("status").cast("string"), F.lit("exception"))
     return u.groupBy("source", "attempt", status.alias("status")).agg(
         F.count(F.lit(1)).alias("calls"), F.count("body").alias("with_body"))
+
+
+# Values that a sketch keeps counters for.  Its counts are off by less than
+# 3.5 rows in that many; below 0.04 % of all rows.
+COUNTERS = 10_000
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = COUNTERS) -> DataFrame:
+    """Values of ``column`` with about ``share`` of all rows or more, and their estimated rows.
+
+    One pass with a fixed number of counters per task, whose sketches are
+    merged; memory does not grow with the number of distinct values.
+    """
+    most = math.ceil(2 / share)
+    found = df.agg(
+        F.call_function("approx_top_k", F.col(column), F.lit(most), F.lit(max(counters, most))).alias("top"),
+        F.count("*").alias("n"),
+    )
+    counted = found.select("n", F.inline("top").alias(column, "est_rows"))
+    return counted.where(F.col("est_rows") >= share * F.col("n")).select(column, "est_rows")
+
+
+def double_counted_lots(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Lots recorded under several spellings of their id, and what all but the newest add to the value.
+
+    Spellings differ by leading and trailing spaces only.
+    """
+    lots = dim.select("asset_id", "last_updated").join(
+        fct.select("asset_id", "current_value_pln", "pnl_total_pln"), "asset_id")
+    clean = F.trim("asset_id").alias("clean_id")
+    newest = [F.col("last_updated").desc(), F.col("asset_id")]
+    ranked = lots.select("*", clean).withColumn(
+        "place", F.row_number().over(Window.partitionBy("clean_id").orderBy(*newest)))
+    surplus = F.col("place") > 1
+    return ranked.groupBy("clean_id").agg(
+        F.count("*").alias("spellings"),
+        F.min_by("asset_id", "place").alias("kept_asset_id"),
+        F.sum(F.when(surplus, F.col("current_value_pln"))).cast("decimal(38,2)").alias("surplus_value_pln"),
+        F.sum(F.when(surplus, F.col("pnl_total_pln"))).cast("decimal(38,2)").alias("surplus_pnl_pln"),
+    ).where("spellings > 1")

@@ -75,10 +75,10 @@ EVENT_COLUMNS = [c for c, _, _ in EVENT_FIELDS]
 def first_deliveries(records: DataFrame) -> DataFrame:
     """One row per (topic_partition, msg_offset): its earliest delivery.
 
-    Earliest is the least batch_id, then the least received_at; the dedupe
+    Earliest is the least received_at, then batch_id, then value; the dedupe
     is a top-1 window, reduced map-side before the shuffle.
     """
-    order = [F.col("batch_id").asc_nulls_last(), F.col("received_at").asc_nulls_last()]
+    order = [F.col(name).asc_nulls_last() for name in ("received_at", "batch_id", "value")]
     return latest_per_key(records, RECORD_KEY, order)
 
 
@@ -216,12 +216,6 @@ def asset_id_guard(records: DataFrame) -> DataFrame:
         "topic_partition", "msg_offset", F.col("__asset_id").alias("asset_id"), "kept")
 
 
-def schema_contract(records: DataFrame) -> DataFrame:
-    """Accepted or rejected, with the first failing column, for every checked record."""
-    v = validate(contract_input(prepare(records)))
-    return v.select("topic_partition", "msg_offset", "route", "accepted", "reason")
-
-
 def accepted_events(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Accepted events in the consumer's output form (foreign columns null)."""
     v = validate(contract_input(prepare(records, dedupe)))
@@ -265,6 +259,27 @@ def quarantine_report(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"))
 
 
+def batch_failures(records: DataFrame) -> DataFrame:
+    """Delivery batches that one undecodable record makes fail whole, and the events lost with them.
+
+    An event is lost if no batch that went through delivers it.  Records are
+    classified where they lie; only their keys are shuffled.
+    """
+    checked = classify(prepare(records, dedupe=False))
+    deliveries = checked.select(*RECORD_KEY, "batch_id", F.col("stage").isNull().alias("good"),
+                                F.coalesce(F.col("status") != "ok", F.lit(True)).alias("bad"))
+    deliveries = deliveries.groupBy(*RECORD_KEY, "batch_id").agg(
+        F.count("*").alias("records"), F.count_if("bad").alias("undecodable"), F.max("good").alias("good"))
+    batches = deliveries.groupBy("batch_id").agg(
+        F.sum("records").alias("records"), F.sum("undecodable").alias("undecodable"), F.count_if("good").alias("loadable"))
+    failed = (F.col("undecodable") > 0).alias("failed")
+    events = deliveries.where("good").select(*RECORD_KEY, "batch_id").join(batches.select("batch_id", failed), "batch_id")
+    saved = F.max(~F.col("failed")).over(Window.partitionBy(*RECORD_KEY))
+    lost = events.withColumn("saved", saved).where("not saved").groupBy("batch_id").agg(F.count("*").alias("lost"))
+    return batches.join(lost, "batch_id", "left").select(
+        "batch_id", "records", "undecodable", failed, "loadable", F.coalesce("lost", F.lit(0)).alias("lost"))
+
+
 # Offsets per block when computing running maxima along a topic partition:
 # blocks are processed in parallel, so one huge partition is not one task.
 OFFSET_BLOCK = 1 << 16

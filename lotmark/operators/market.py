@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-import numpy as np
-
 
 def item_daily_close(stg_prices: DataFrame) -> DataFrame:
     """Per item and UTC day: close (latest row, ties to the greatest price), low, high, quotes.
@@ -74,6 +72,25 @@ def top_movers(daily: DataFrame, k: int = 10, days: int = 7) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "item_id", "ref_day", "ref_close", "close_price", "change")
 
 
+def price_periods(stg_prices: DataFrame) -> DataFrame:
+    """The periods during which each item's price stayed the same; null is a price of its own.
+
+    Quotes of one item and time are reduced to the greatest price first, so a
+    hot item's window holds one row per run.
+    """
+    quotes = stg_prices.groupBy("item_id", "fetched_at").agg(F.max("price_usd").alias("price_usd"))
+    by_item = Window.partitionBy("item_id").orderBy("fetched_at")
+    same = F.lag("price_usd").over(by_item).eqNullSafe(F.col("price_usd")) & F.lag("fetched_at").over(by_item).isNotNull()
+    numbered = quotes.withColumn("begins", F.when(same, 0).otherwise(1))
+    numbered = numbered.withColumn("period", F.sum("begins").over(by_item))
+    periods = numbered.groupBy("item_id", "period").agg(
+        F.max("price_usd").alias("price_usd"),
+        F.min("fetched_at").alias("valid_from"),
+        F.max("fetched_at").alias("last_quoted"))
+    following = F.lead("valid_from").over(Window.partitionBy("item_id").orderBy("period"))
+    return periods.select("item_id", "price_usd", "valid_from", "last_quoted", following.alias("valid_to"))
+
+
 def price_disagreements(prices_history: DataFrame) -> DataFrame:
     """(item, run) pairs with two or more distinct non-null prices."""
     agg = prices_history.groupBy("item_id", F.col("timestamp").alias("fetched_at")).agg(
@@ -90,17 +107,10 @@ def approx_distinct_items_daily(prices_history: DataFrame, rsd: float = 0.01) ->
 
 
 def _ema_frame(span: int):
-    alpha = 2.0 / (span + 1)
-
-    def ema(pdf):
-        pdf = pdf.sort_values("day")
-        x = pdf["close_price"].astype("float64").to_numpy()
-        out = np.empty(len(x))
-        acc = 0.0
-        for i, v in enumerate(x):
-            acc = v if i == 0 else alpha * v + (1.0 - alpha) * acc
-            out[i] = acc
-        return pdf.assign(ema=out)
+    def ema(closes):
+        closes = closes.sort_values("day")
+        prices = closes["close_price"].astype("float64")
+        return closes.assign(ema=prices.ewm(alpha=2 / (span + 1), adjust=False).mean())
 
     return ema
 

@@ -123,3 +123,12 @@ def fct_portfolio(dim: DataFrame, latest_prices: DataFrame, latest_rates: DataFr
         m["pnl_total_pln"].alias("pnl_total_pln"),
         m["pnl_pct"].alias("pnl_pct"),
     )
+
+
+PROFILE_COLUMNS = ["category", "purchase_channel", "buy_currency"]
+
+
+def dim_purchase_profile(dim: DataFrame) -> DataFrame:
+    """The distinct ways lots were bought, with a key over all three columns and the lots of each."""
+    profiles = dim.groupBy(*PROFILE_COLUMNS).agg(F.count("*").alias("lots"))
+    return profiles.select(surrogate_key(*PROFILE_COLUMNS).alias("profile_sk"), *PROFILE_COLUMNS, "lots")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotmark.functions.columns import round_cents, title_case
-from lotmark.operators import alarms, audits, market, marts, producer, reports, staging, versions
-from lotmark.operators.latest import latest_per_key
+from lotmark.operators import alarms, audits, market, marts, performance, producer, reports, staging, versions
 from lotmark.plans.valuation import History, portfolio_from_history
-from lotmark.sources.tables import HISTORY_TIME_COLUMN, Tables
+from lotmark.session import new_work_dir
+from lotmark.sources.sinks import path_exists, staged, write_table
+from lotmark.sources.tables import HISTORY_TIME_COLUMN, SCHEMAS, Tables, table_path
 
 
 def _dim(t: Tables) -> DataFrame:
@@ -85,27 +86,13 @@ def run_portfolio_as_of(spark, root, as_of: dt.datetime | None = None):
 def portfolio_value_history(h: History) -> DataFrame:
     """Portfolio value at every run with the lots of that run and prices known then.
 
-    Lots per run come from one top-1 window on (asset_id, run).  The price
-    and rate as of each run are backward as-of lookups over per-item and
-    per-run series (bounded by the number of runs), never a cross product
-    of runs and prices.
+    Lots per run come from one top-1 window on (asset_id, run) and are stored,
+    because prices are looked up for their distinct items.
     """
-    stg = staging.stg_assets(h.assets)
-    lots = latest_per_key(stg, ["asset_id", "last_updated"], marts.lot_order()).select(
-        "item_id", "quantity", F.col("last_updated").alias("t"))
-    prices = staging.stg_prices(h.prices)
-    series = latest_per_key(prices, ["item_id", "fetched_at"], [F.col("price_usd").desc_nulls_last()])
-    series = series.select("item_id", F.col("fetched_at").alias("t"), F.col("price_usd").alias("p"))
-    needs = lots.select("item_id", "t").distinct()
-    item_price = audits.asof_last(needs, series, "t", ["p"], by=["item_id"]).drop("asof_t")
-    rates = staging.stg_exchange_rates(h.rates).where(
-        (F.col("from_currency") == "USD") & (F.col("to_currency") == "PLN"))
-    rseries = latest_per_key(rates, ["fetched_at"], [F.col("rate").desc_nulls_last(),
-                                                     F.col("rate_source").desc_nulls_last()])
-    rseries = rseries.select(F.col("fetched_at").alias("t"), F.col("rate").alias("r"))
-    runs = lots.select("t").distinct()
-    run_rate = audits.asof_last(runs, rseries, "t", ["r"]).drop("asof_t")
-    j = lots.join(item_price, ["item_id", "t"], "left").join(run_rate, "t", "left")
+    lots = staged(performance.lots_by_run(h.assets).drop("asset_id"), "lots-by-run")
+    prices = performance.prices_at(lots.select("item_id", "t").distinct(), h.prices)
+    rates = performance.rates_at(performance.run_times(h.assets), h.rates)
+    j = lots.join(prices, ["item_id", "t"], "left").join(rates, "t", "left")
     m = marts.valuation_measures(F.col("p"), F.col("r"), F.lit(0).cast("decimal(38,9)"), F.col("quantity"))
     valued = j.select(F.col("t").alias("run_ts"), m["current_value_usd"].alias("value_usd"),
                       m["current_value_pln"].alias("value_pln"))
@@ -208,9 +195,21 @@ def run_rate_reconciliation(spark, root):
     return audits.rate_reconciliation(t.exchange_rates, t.published_rates)
 
 
-def run_exchange_rate_backfill(spark, root):
+def exchange_rate_backfill(spark: SparkSession, root: str, additions: str) -> DataFrame:
+    """Append the rates that runs lack to the folder ``additions``, which continues ``exchange_rates``.
+
+    Returns the appended rows; another run on the same folder appends none.
+    """
     t = Tables(spark, root)
-    return audits.exchange_rate_backfill(t.assets_history, t.exchange_rates, t.published_rates)
+    folders = [table_path(root, "exchange_rates")] + [additions] * path_exists(spark, additions)
+    rates = spark.read.schema(SCHEMAS["exchange_rates"]).parquet(*folders)
+    missing = staged(audits.exchange_rate_backfill(t.assets_history, rates, t.published_rates), "missing-rates")
+    write_table(missing, additions, mode="append")
+    return missing
+
+
+def run_exchange_rate_backfill(spark, root):
+    return exchange_rate_backfill(spark, root, new_work_dir(spark, "rates"))
 
 
 def run_quote_failure_rate(spark, root):
@@ -230,16 +229,18 @@ def run_lot_change_log(spark, root):
     return versions.lot_change_log(run_lot_version_history(spark, root))
 
 
-def run_heavy_hitter_items(spark, root, share: float = 0.01):
-    """Items holding at least ``share`` of all history rows, with their row counts.
+def run_heavy_hitter_items(spark, root, share: float = 0.0075):
+    """Items holding about ``share`` of all history rows or more, with their row counts."""
+    return audits.heavy_hitters(Tables(spark, root).assets_history, "item_id", share)
 
-    One partially aggregated count per item (combined map-side, spillable),
-    then the total is summed over the small per-item result.
-    """
-    counts = Tables(spark, root).assets_history.groupBy("item_id").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = counts.agg(F.sum("est_rows").alias("__n"))
-    j = counts.join(F.broadcast(total), F.lit(True))
-    return j.where(F.col("est_rows") >= share * F.col("__n")).select("item_id", "est_rows")
+
+def run_double_counted_lots(spark, root):
+    t = Tables(spark, root)
+    return audits.double_counted_lots(_dim(t), _fct(spark, root))
+
+
+def run_dim_purchase_profile(spark, root):
+    return marts.dim_purchase_profile(_dim(Tables(spark, root)))
 
 
 # ---------------------------------------------------------------- run metrics
@@ -275,6 +276,10 @@ def run_item_price_returns(spark, root):
     return market.item_price_returns(_daily(Tables(spark, root)))
 
 
+def run_price_periods(spark, root):
+    return market.price_periods(staging.stg_prices(Tables(spark, root).prices_history))
+
+
 def run_item_volatility(spark, root):
     return market.item_volatility(market.item_price_returns(_daily(Tables(spark, root))))
 

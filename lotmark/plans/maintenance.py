@@ -35,11 +35,10 @@ def compact_table(spark: SparkSession, path: str) -> str | None:
 
 
 def run_history_dedupe_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Compacted lot history, written to a new location and read back."""
+    """Compacted lot history, written beside its new location, swapped in there and read back."""
     out = new_work_dir(spark, "compacted") + "/assets_history"
-    t = Tables(spark, root)
-    compacted = history_dedupe_compaction(t.assets_history)
-    write_table(compacted, out)
+    compacted = history_dedupe_compaction(Tables(spark, root).assets_history)
+    swap_in(spark, compacted, out)
     return read_back(spark, out, like=compacted)
 
 

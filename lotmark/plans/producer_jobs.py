@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lotmark.operators import ingest, producer
 from lotmark.plans.valuation import History, mart_refresh
 from lotmark.session import new_work_dir
+from lotmark.sources.outbox import Outbox
 from lotmark.sources.sinks import read_back, write_table
 from lotmark.sources.tables import Tables, table_path
 
@@ -43,8 +44,10 @@ def inventory_upsert(spark: SparkSession, inventory: DataFrame, updates: DataFra
 
 
 def run_inventory_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The new inventory; it and the rejected requests are written to a new folder."""
     t = Tables(spark, root)
-    return producer.inventory_upsert(t.inventory, t.inventory_updates)[0]
+    out = new_work_dir(spark, "inventory")
+    return inventory_upsert(spark, t.inventory, t.inventory_updates, f"{out}/inventory", f"{out}/rejected")
 
 
 def run_quote_requests(spark: SparkSession, root: str, price_base: str = DEFAULT_PRICE_BASE,
@@ -77,18 +80,39 @@ def snapshot_run(spark: SparkSession, root: str, run_ts: dt.datetime | None = No
     return producer.snapshot_events(inventory, quotes, rates, run_ts), inventory
 
 
-def publish(events: DataFrame, topics_path: str) -> None:
-    """Write the run's messages, one folder per topic, keyed by event_key.
+def outbox(spark: SparkSession, folder: str) -> Outbox:
+    """An outbox with a folder of its own for each event topic."""
+    return Outbox(spark, {topic: f"{folder}/{topic}" for topic in producer.TOPIC_FIELDS}, f"{folder}/commits")
 
-    With a Kafka connector on the classpath the same (topic, key, value)
-    frame goes to ``df.write.format("kafka")`` unchanged.
+
+def publish_run(box: Outbox, events: DataFrame, inventory: DataFrame, run_ts: dt.datetime) -> dict:
+    """Publish the events of one run, keyed by event_key; returns the run's summary.
+
+    Publishing the same run again sends nothing and returns the first summary.
+    With a Kafka connector on the classpath the same messages go to
+    ``format("kafka")`` unchanged.
     """
-    producer.event_messages(events).write.mode("append").partitionBy("topic").parquet(topics_path)
+    name = run_ts.strftime("%Y%m%dT%H%M%S.%f")
+    if done := box.committed(name):
+        return done["note"]
+    summary = producer.run_summary(events, inventory).first().asDict()
+    return box.publish(producer.event_messages(events), name, summary)["note"]
+
+
+def run_event_publish(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Messages of the newest landed run (or ``run_ts``), read back from where they were published."""
+    run_ts = run_ts or latest_run_ts(Tables(spark, root).quote_responses)
+    box = outbox(spark, new_work_dir(spark, "published"))
+    publish_run(box, *snapshot_run(spark, root, run_ts), run_ts)
+    return box.read().withColumnRenamed("key", "msg_key")
 
 
 def run_producer_snapshot_run(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Events of the newest landed run (or ``run_ts``)."""
-    return snapshot_run(spark, root, run_ts)[0]
+    """Events of the newest landed run (or ``run_ts``), after publishing them."""
+    run_ts = run_ts or latest_run_ts(Tables(spark, root).quote_responses)
+    events, inventory = snapshot_run(spark, root, run_ts)
+    publish_run(outbox(spark, new_work_dir(spark, "snapshot")), events, inventory, run_ts)
+    return events
 
 
 def run_run_summary(spark: SparkSession, root: str, run_ts: dt.datetime | None = None) -> DataFrame:
@@ -114,11 +138,10 @@ def daily_valuation_cycle(spark: SparkSession, root: str, work: str,
     History tables are read as the given tables plus the run's appended
     files under ``work``; returns (fct_portfolio, data tests).
     """
-    events, _ = snapshot_run(spark, root, run_ts)
-    topics = f"{work}/topics"
-    publish(events, topics)
-    messages = spark.read.parquet(topics)
-    records = messages_as_records(messages, batch_id=0, received_at=dt.datetime.now(dt.timezone.utc))
+    run_ts = run_ts or latest_run_ts(Tables(spark, root).quote_responses)
+    box = outbox(spark, f"{work}/topics")
+    publish_run(box, *snapshot_run(spark, root, run_ts), run_ts)
+    records = messages_as_records(box.read(), batch_id=0, received_at=dt.datetime.now(dt.timezone.utc))
     accepted = ingest.accepted_events(records, dedupe=False)
     staged = f"{work}/accepted"
     write_table(accepted, staged)

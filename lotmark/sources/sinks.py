@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotmark.session import new_work_dir
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet at ``path``."""
@@ -25,6 +27,13 @@ def read_back(spark: SparkSession, path: str, like: DataFrame | None = None) ->
     return reader.parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared work area and read it from there."""
+    path = new_work_dir(df.sparkSession, name)
+    write_table(df, path, mode="errorifexists")
+    return read_back(df.sparkSession, path, like=df)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -8,20 +8,19 @@ file source, processes everything available, and returns the result table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotmark.operators import alarms, ingest, marts, staging
 from lotmark.operators.latest import latest_per_key, newest_first
 from lotmark.session import new_work_dir
 from lotmark.sources.tables import SCHEMAS, stream_table
-from lotmark.streaming.runner import (
-    BATCH_COL,
-    FirstDeliveryLedger,
-    read_batches,
-    run_available,
-    write_batch,
-)
+from lotmark.streaming.keyed_table import KeyedTable, hashed
+from lotmark.streaming.runner import BATCH_COL, FirstDeliveryLedger, run_available, write_batch
 
 HISTORY_TABLES = ["assets_history", "prices_history", "exchange_rates"]
 
@@ -97,247 +96,246 @@ def run_stream_record_dedupe(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/records").drop(BATCH_COL)
 
 
-# ------------------------------------------------- partial-aggregate monitors
+# ------------------------------------------------------ aggregates per window
+
+@dataclass(frozen=True)
+class Rollup:
+    """Aggregates per window that micro-batches add to.
+
+    ``totals`` says how two results for one window combine.  Windows are
+    stored by day, so a batch reads and writes the days that it has rows for.
+    """
+
+    schema: str
+    keys: tuple[str, ...]
+    day_of: str
+    totals: dict[str, Callable]
+
+    def table(self, spark: SparkSession, path: str) -> KeyedTable:
+        day = F.unix_date(F.col(self.day_of).cast("date"))
+        aggregates = [total(name).alias(name) for name, total in self.totals.items()]
+        return KeyedTable(spark, path, StructType.fromDDL(self.schema), day,
+                          lambda rows: rows.groupBy(*self.keys).agg(*aggregates))
+
+
+def _breaches(table: KeyedTable, changed: DataFrame, batch_id: int, days: list[int], keys: tuple[str, ...]) -> DataFrame:
+    """The windows that a batch changed, as they are after it."""
+    now = table.read(days, before=batch_id + 1)
+    return now.join(changed.select(*keys).distinct(), list(keys), "left_semi")
+
 
-def _partial_monitor(spark, records: DataFrame, out: str, partial, alert=None) -> None:
-    """Classify first deliveries per micro-batch and store one partial aggregate each."""
+def _record_monitor(spark, records: DataFrame, out: str, rollup: Rollup, partial, alert=None) -> KeyedTable:
+    """Classify first deliveries and keep aggregates of them; ``alert`` picks windows to report."""
     ledger = FirstDeliveryLedger(spark, f"{out}/_ledger")
+    table = rollup.table(spark, f"{out}/windows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        c = _classified_batch(spark, ledger, batch, batch_id, f"{out}/_stage")
-        write_batch(partial(c), f"{out}/partials", batch_id)
+        found = partial(_classified_batch(spark, ledger, batch, batch_id, f"{out}/_stage"))
+        days = table.update(found, batch_id)
         if alert is not None:
-            alert(spark, out, batch_id)
+            write_batch(alert(_breaches(table, found, batch_id, days, rollup.keys)), f"{out}/alerts", batch_id)
 
     run_available(records, f"{out}/_checkpoint", handle)
+    return table
+
+
+QUARANTINE = Rollup("window_start timestamp, received bigint, quarantined bigint, dropped bigint", ("window_start",),
+                    "window_start", {"received": F.sum, "quarantined": F.sum, "dropped": F.sum})
 
 
 def quarantine_partial(c: DataFrame) -> DataFrame:
-    hour = F.window("received_at", "1 hour").alias("__w")
-    return c.groupBy(hour).agg(
+    return c.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("received"),
         F.count_if(F.col("stage").isin("decode", "schema")).alias("quarantined"),
         F.count_if(F.col("stage").isin("route", "guard")).alias("dropped"))
 
 
-def quarantine_rollup(partials: DataFrame) -> DataFrame:
-    agg = partials.groupBy("__w").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("received", "quarantined", "dropped")])
-    return agg.select(F.col("__w.start").alias("window_start"), F.col("__w.end").alias("window_end"),
-                      "received", "quarantined", "dropped")
-
-
-def quarantine_alerts(spark, out: str, batch_id: int) -> None:
-    """Hours with quarantined records after this batch, written as the batch's alerts."""
-    partials = read_batches(spark, f"{out}/partials")
-    alerts = quarantine_rollup(partials).where(F.col("quarantined") > 0)
-    write_batch(alerts, f"{out}/alerts", batch_id)
-
-
 def run_quarantine_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "quarantine")
-    _partial_monitor(spark, _stream(spark, root, "topic_records"), out, quarantine_partial, quarantine_alerts)
-    return quarantine_rollup(spark.read.parquet(f"{out}/partials"))
+    table = _record_monitor(spark, _stream(spark, root, "topic_records"), out, QUARANTINE, quarantine_partial,
+                            lambda hours: hours.where("quarantined > 0"))
+    end = F.col("window_start") + F.expr("interval 1 hour")
+    return table.read().select("window_start", end.alias("window_end"), "received", "quarantined", "dropped")
+
+
+INGEST_LAG = Rollup("route string, window_start timestamp, records bigint, max_lag_seconds double, lag_seconds double",
+                    ("route", "window_start"), "window_start",
+                    {"records": F.sum, "max_lag_seconds": F.max, "lag_seconds": F.sum})
 
 
 def ingest_lag_partial(c: DataFrame) -> DataFrame:
     ok = c.where((F.col("status") == "ok") & F.col("event_ts").isNotNull() & F.col("route").isNotNull())
     lag = (F.unix_micros("received_at") - F.unix_micros("event_ts")) / 1e6
-    return ok.groupBy("route", F.window("received_at", "300 seconds").alias("__w")).agg(
-        F.count(F.lit(1)).alias("records"), F.max(lag).alias("max_lag_seconds"), F.sum(lag).alias("__sum"))
-
-
-def ingest_lag_rollup(partials: DataFrame) -> DataFrame:
-    agg = partials.groupBy("route", "__w").agg(
-        F.sum("records").cast("bigint").alias("records"), F.max("max_lag_seconds").alias("max_lag_seconds"),
-        F.sum("__sum").alias("__sum"))
-    return agg.select("route", F.col("__w.start").alias("window_start"), "records", "max_lag_seconds",
-                      (F.col("__sum") / F.col("records")).alias("mean_lag_seconds"))
+    return ok.groupBy("route", F.window("received_at", "300 seconds").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.max(lag).alias("max_lag_seconds"), F.sum(lag).alias("lag_seconds"))
 
 
 def run_ingest_lag_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "lag")
-    _partial_monitor(spark, _stream(spark, root, "topic_records"), out, ingest_lag_partial)
-    return ingest_lag_rollup(spark.read.parquet(f"{out}/partials"))
+    table = _record_monitor(spark, _stream(spark, root, "topic_records"), out, INGEST_LAG, ingest_lag_partial)
+    return table.read().select("route", "window_start", "records", "max_lag_seconds",
+                               (F.col("lag_seconds") / F.col("records")).alias("mean_lag_seconds"))
+
+
+PRICE_DAYS = Rollup("item_id string, day date, events bigint, priced bigint, low_price double, high_price double, "
+                    "last struct<event_ts: timestamp, known: boolean, price: double>", ("item_id", "day"), "day",
+                    {"events": F.sum, "priced": F.sum, "low_price": F.min, "high_price": F.max, "last": F.max})
 
 
 def price_window_partial(c: DataFrame) -> DataFrame:
     p = c.where(F.col("stage").isNull() & F.col("accepted") & (F.col("route") == "prices"))
-    last = F.struct(F.col("event_ts"), F.col("price_usd").isNotNull(), F.col("price_usd"))
+    last = F.struct("event_ts", F.col("price_usd").isNotNull().alias("known"), F.col("price_usd").alias("price"))
     return p.groupBy("item_id", F.to_date("event_ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"), F.count("price_usd").alias("priced"),
         F.min("price_usd").alias("low_price"), F.max("price_usd").alias("high_price"),
-        F.max(last).alias("__last"))
-
-
-def price_window_rollup(partials: DataFrame) -> DataFrame:
-    agg = partials.groupBy("item_id", "day").agg(
-        F.sum("events").cast("bigint").alias("events"), F.sum("priced").cast("bigint").alias("priced"),
-        F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"),
-        F.max("__last").alias("__last"))
-    return agg.select("item_id", "day", "events", "priced", "low_price", "high_price",
-                      F.col("__last.price_usd").alias("last_price"))
+        F.max(last).alias("last"))
 
 
 def run_price_event_window_stats(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "pricewin")
-    _partial_monitor(spark, _stream(spark, root, "topic_records"), out, price_window_partial)
-    return price_window_rollup(spark.read.parquet(f"{out}/partials"))
+    table = _record_monitor(spark, _stream(spark, root, "topic_records"), out, PRICE_DAYS, price_window_partial)
+    return table.read().select("item_id", "day", "events", "priced", "low_price", "high_price",
+                               F.col("last.price").alias("last_price"))
 
 
 # ------------------------------------------------------------ job metrics
 
-def metrics_partial(m: DataFrame, period: str) -> DataFrame:
-    return m.groupBy("job", F.window("ts", period).alias("__w")).agg(
-        F.count(F.lit(1)).alias("invocations"), F.sum("errors").alias("__errors"),
-        F.max("duration_ms").alias("__max_ms"), F.sum("duration_ms").alias("__sum_ms"),
-        F.count("duration_ms").alias("__n_ms"))
+JOB_METRICS = Rollup("job string, window_start timestamp, invocations bigint, errors bigint, max_ms bigint, "
+                     "total_ms bigint, timed bigint", ("job", "window_start"), "window_start",
+                     {"invocations": F.sum, "errors": F.sum, "max_ms": F.max, "total_ms": F.sum, "timed": F.sum})
 
 
-def metrics_rollup(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("job", "__w").agg(
-        F.sum("invocations").cast("bigint").alias("invocations"),
-        F.sum("__errors").cast("bigint").alias("__errors"), F.max("__max_ms").alias("__max_ms"),
-        F.sum("__sum_ms").alias("__sum_ms"), F.sum("__n_ms").alias("__n_ms"))
+def metrics_partial(m: DataFrame, period: str) -> DataFrame:
+    return m.groupBy("job", F.window("ts", period).start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("invocations"), F.sum("errors").alias("errors"),
+        F.max("duration_ms").alias("max_ms"), F.sum("duration_ms").alias("total_ms"),
+        F.count("duration_ms").alias("timed"))
 
 
-def metrics_stream(spark: SparkSession, metrics: DataFrame, out: str, period: str, alert: bool) -> None:
-    """Per-batch partial aggregates per job and period; breached alarms as alerts."""
+def metrics_stream(spark: SparkSession, metrics: DataFrame, out: str, period: str, alert: bool) -> KeyedTable:
+    """Aggregates per job and period; breached alarms of the periods that a batch changed as its alerts."""
+    table = JOB_METRICS.table(spark, f"{out}/windows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(metrics_partial(batch, period), f"{out}/partials", batch_id)
+        found = metrics_partial(batch, period)
+        days = table.update(found, batch_id)
         if alert:
-            rolled = alarms.alarm_rows(metrics_rollup(spark.read.parquet(f"{out}/partials")))
-            touched = metrics_partial(batch, period).select(F.col("__w.start").alias("window_start"), "job")
-            write_batch(rolled.where("breached").join(touched, ["job", "window_start"], "left_semi"),
-                        f"{out}/alerts", batch_id)
+            rows = alarms.alarm_rows(_breaches(table, found, batch_id, days, JOB_METRICS.keys), period)
+            write_batch(rows.where("breached"), f"{out}/alerts", batch_id)
 
     run_available(metrics, f"{out}/_checkpoint", handle)
+    return table
 
 
 def run_job_metrics_hourly_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "hourly")
-    metrics_stream(spark, _stream(spark, root, "run_metrics"), out, "1 hour", alert=False)
-    r = metrics_rollup(spark.read.parquet(f"{out}/partials"))
-    return r.select("job", F.col("__w.start").alias("window_start"), "invocations",
-                    F.col("__errors").alias("errors"), F.col("__max_ms").alias("max_ms"),
-                    (F.col("__sum_ms") / F.col("__n_ms")).cast("double").alias("mean_ms"))
+    table = metrics_stream(spark, _stream(spark, root, "run_metrics"), out, "1 hour", alert=False)
+    return table.read().select("job", "window_start", "invocations", "errors", "max_ms",
+                               (F.col("total_ms") / F.nullif("timed", F.lit(0))).cast("double").alias("mean_ms"))
 
 
 def run_run_alarms_stream(spark: SparkSession, root: str) -> DataFrame:
     out = new_work_dir(spark, "alarms")
-    metrics_stream(spark, _stream(spark, root, "run_metrics"), out, alarms.PERIOD, alert=True)
-    return alarms.alarm_rows(metrics_rollup(spark.read.parquet(f"{out}/partials")))
+    table = metrics_stream(spark, _stream(spark, root, "run_metrics"), out, alarms.PERIOD, alert=True)
+    return alarms.alarm_rows(table.read())
 
 
 # ------------------------------------------------------------ keyed upserts
 
-def _latest_version(spark: SparkSession, table: str, before: int) -> DataFrame | None:
-    return read_batches(spark, table, before=before)
+def latest_table(spark: SparkSession, path: str, schema: str, keys: list[str], ties: list[str]) -> KeyedTable:
+    """A table of the newest row per key, by the time column after the keys and then by ``ties``.
 
+    A row replaces the stored one only when it wins, so the table after any
+    sequence of batches equals the rule over all rows.
+    """
+    columns = StructType.fromDDL(schema)
+    order = newest_first(columns.names[-1], ties)
+    return KeyedTable(spark, path, columns, hashed(*keys), lambda rows: latest_per_key(rows, keys, order))
 
-def keyed_upsert(spark: SparkSession, stream: DataFrame, table: str, prepare, keys, order, columns) -> None:
-    """Merge each micro-batch into a one-row-per-key table.
 
-    A batch row replaces the stored row only when it wins under ``order``
-    (newer, or tied and first in the tie order), so the table after any
-    sequence of batches equals the batch rule over all rows.  Each batch
-    writes a complete new version ``micro_batch=<id>``; readers take the
-    newest, and a replayed batch rewrites the same version.
-    """
+def latest_price_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = "item_id string, price_usd decimal(38,9), price_fetched_at timestamp"
+    return latest_table(spark, path, schema, ["item_id"], ["price_usd"])
+
+
+def latest_rate_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = "from_currency string, to_currency string, rate decimal(38,9), rate_fetched_at timestamp"
+    return latest_table(spark, path, schema, ["from_currency", "to_currency"], ["rate"])
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        incoming = latest_per_key(prepare(batch), keys, order).select(*columns)
-        prev = read_batches(spark, table, before=batch_id)
-        if prev is not None:
-            last = prev.agg(F.max(BATCH_COL)).first()[0]
-            stored = prev.where(F.col(BATCH_COL) == last).select(*columns)
-            incoming = latest_per_key(stored.unionByName(incoming), keys, order).select(*columns)
-        write_batch(incoming, table, batch_id)
 
-    run_available(stream, f"{table}/_checkpoint", handle)
+def dim_assets_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = ("asset_sk string, asset_id string, item_id string, buy_date date, buy_price decimal(38,9), "
+              "buy_currency string, quantity bigint, category string, purchase_channel string, last_updated timestamp")
+    return latest_table(spark, path, schema, ["asset_id"], marts.LOT_TIE_COLUMNS)
 
 
-def current_version(spark: SparkSession, table: str) -> DataFrame:
-    df = spark.read.parquet(table)
-    last = df.agg(F.max(BATCH_COL)).first()[0]
-    return df.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+def latest_price_upsert(spark: SparkSession, prices: DataFrame, path: str) -> KeyedTable:
+    """Keep a table equal to latest_price over every streamed price row."""
+    table = latest_price_table(spark, path)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.update(staging.stg_prices(batch).withColumnRenamed("fetched_at", "price_fetched_at"), batch_id)
 
-def latest_price_upsert(spark: SparkSession, prices: DataFrame, table: str) -> None:
-    """Keep ``table`` equal to latest_price over every streamed price row."""
-    def prepare(b):
-        s = staging.stg_prices(b)
-        return s.select("item_id", "price_usd", F.col("fetched_at").alias("price_fetched_at"))
-    keyed_upsert(spark, prices, table, prepare, ["item_id"],
-                 newest_first("price_fetched_at", ["price_usd"]),
-                 ["item_id", "price_usd", "price_fetched_at"])
+    run_available(prices, f"{path}/_checkpoint", handle)
+    return table
 
 
 def run_latest_price_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    table = new_work_dir(spark, "latest_price")
-    latest_price_upsert(spark, _stream(spark, root, "prices_history"), table)
-    return current_version(spark, table)
+    path = new_work_dir(spark, "latest_price")
+    return latest_price_upsert(spark, _stream(spark, root, "prices_history"), path).read()
 
 
-def dim_assets_merge(spark: SparkSession, assets: DataFrame, table: str) -> None:
+def dim_assets_merge(spark: SparkSession, assets: DataFrame, path: str) -> KeyedTable:
     """Merge appended lot history into the stored dimension by asset_id."""
-    keyed_upsert(spark, assets, table, lambda b: marts.dim_assets(staging.stg_assets(b)),
-                 ["asset_id"], marts.lot_order(), marts.DIM_ASSETS_COLUMNS)
+    table = dim_assets_table(spark, path)
+    run_available(assets, f"{path}/_checkpoint",
+                  lambda batch, batch_id: table.update(marts.dim_assets(staging.stg_assets(batch)), batch_id))
+    return table
 
 
 def run_dim_assets_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
-    table = new_work_dir(spark, "dim_assets")
-    dim_assets_merge(spark, _stream(spark, root, "assets_history"), table)
-    return current_version(spark, table)
+    path = new_work_dir(spark, "dim_assets")
+    return dim_assets_merge(spark, _stream(spark, root, "assets_history"), path).read()
 
 
 # ------------------------------------------------------ streaming revaluation
 
+# Batch number of the rows that a table starts with.
+SEED = -1
+
+
 def portfolio_revalue(spark: SparkSession, records: DataFrame, dim: DataFrame, prices: DataFrame,
                       rates: DataFrame, out: str) -> None:
     """Revalue lots as price and rate events stream in.
 
     State is the latest price per item and the latest rate per pair, seeded
-    from the history tables and merged with each micro-batch's accepted
+    from the history tables and updated with each micro-batch's accepted
     events under the latest-row rules.  Per micro-batch, lots whose item got
     a new latest price - or every lot when the USD->PLN rate changed - are
-    valued like the fact and written to ``out/updates``; the merged state
-    becomes the next version under ``out/prices`` and ``out/rates``.
+    valued like the fact and written to ``out/updates``.
     """
     ledger = FirstDeliveryLedger(spark, f"{out}/_ledger")
-    price_cols = ["item_id", "price_usd", "price_fetched_at"]
-    rate_cols = ["from_currency", "to_currency", "rate", "rate_fetched_at"]
-    price_order = newest_first("price_fetched_at", ["price_usd"])
-    rate_order = newest_first("rate_fetched_at", ["rate"])
-    seed_prices = marts.latest_price(staging.stg_prices(prices))
-    seed_rates = marts.latest_exchange_rate(staging.stg_exchange_rates(rates))
-
-    def state(name, seed, batch_id):
-        prev = read_batches(spark, f"{out}/{name}", before=batch_id)
-        if prev is None:
-            return seed
-        last = prev.agg(F.max(BATCH_COL)).first()[0]
-        return prev.where(F.col(BATCH_COL) == last).drop(BATCH_COL)
+    price_state, rate_state = latest_price_table(spark, f"{out}/prices"), latest_rate_table(spark, f"{out}/rates")
+    if not price_state.buckets():
+        price_state.update(marts.latest_price(staging.stg_prices(prices)), SEED)
+    if not rate_state.buckets():
+        rate_state.update(marts.latest_exchange_rate(staging.stg_exchange_rates(rates)), SEED)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         c = _classified_batch(spark, ledger, batch, batch_id, f"{out}/_stage")
-        acc = c.where(F.col("stage").isNull() & F.col("accepted"))
-        p_ev = ingest.to_history(acc, "prices_history")
-        r_ev = ingest.to_history(acc, "exchange_rates")
-        old_p, old_r = state("prices", seed_prices, batch_id), state("rates", seed_rates, batch_id)
-        inc_p = marts.latest_price(staging.stg_prices(p_ev)).select(*price_cols)
-        inc_r = marts.latest_exchange_rate(staging.stg_exchange_rates(r_ev)).select(*rate_cols)
-        new_p = latest_per_key(old_p.select(*price_cols).unionByName(inc_p), ["item_id"], price_order)
-        new_r = latest_per_key(old_r.select(*rate_cols).unionByName(inc_r),
-                               ["from_currency", "to_currency"], rate_order)
-        write_batch(new_p, f"{out}/prices", batch_id)
-        write_batch(new_r, f"{out}/rates", batch_id)
-        new_p = spark.read.parquet(f"{out}/prices/{BATCH_COL}={batch_id}")
-        new_r = spark.read.parquet(f"{out}/rates/{BATCH_COL}={batch_id}")
-        changed_items = new_p.select(*price_cols).exceptAll(old_p.select(*price_cols)).select("item_id")
-        rate_changed = marts.pair_rate(new_r).exceptAll(marts.pair_rate(old_r)).count() > 0
-        lots = dim if rate_changed else dim.join(changed_items, "item_id", "left_semi")
-        updates = marts.fct_portfolio(lots, new_p, new_r).withColumn("revalued_batch", F.lit(batch_id))
+        events = c.where(F.col("stage").isNull() & F.col("accepted"))
+        new_prices = marts.latest_price(staging.stg_prices(ingest.to_history(events, "prices_history")))
+        new_rates = marts.latest_exchange_rate(staging.stg_exchange_rates(ingest.to_history(events, "exchange_rates")))
+        touched = price_state.update(new_prices, batch_id)
+        rate_state.update(new_rates, batch_id)
+        before, after = rate_state.read(before=batch_id), rate_state.read(before=batch_id + 1)
+        if marts.pair_rate(after).exceptAll(marts.pair_rate(before)).count():
+            lots, known = dim, price_state.read(before=batch_id + 1)
+        else:
+            known = price_state.read(touched, before=batch_id + 1)
+            changed = known.exceptAll(price_state.read(touched, before=batch_id))
+            lots = dim.join(changed.select("item_id"), "item_id", "left_semi")
+        updates = marts.fct_portfolio(lots, known, after).withColumn("revalued_batch", F.lit(batch_id))
         write_batch(updates, f"{out}/updates", batch_id)
 
     run_available(records, f"{out}/_checkpoint", handle)

@@ -6,21 +6,21 @@ checkpoint.  Each micro-batch writes its outputs under
 replaces its own output instead of adding to it, and a restart resumes from
 the checkpointed offsets: nothing is lost or counted twice.
 
-Aggregating jobs store one partial aggregate per micro-batch and roll the
-partials up when read.  The rollup is the second level of a two-level
-aggregate: exact, late rows included, and with no unbounded operator state.
+Tables that batches update by key, aggregates included, are ``KeyedTable``s:
+exact, late rows included, and with no unbounded operator state.
 """
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lotmark.sources.sinks import path_exists
+from lotmark.operators.ingest import first_deliveries
+from lotmark.sources.tables import TOPIC_RECORDS
+from lotmark.streaming.keyed_table import KeyedTable
 
 BATCH_COL = "micro_batch"
 
@@ -34,25 +34,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, like: DataFrame | None = None,
-                 before: int | None = None) -> DataFrame | None:
-    """All stored micro-batch outputs under ``root`` (optionally only earlier batches)."""
-    if not path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [st.getPath().getName() for st in fs.listStatus(hpath)]
-    done = [n for n in names if n.startswith(f"{BATCH_COL}=")
-            and (before is None or int(n.split("=", 1)[1]) < before)]
-    if not done:
-        return None
-    df = spark.read.parquet(root)
-    if before is not None:
-        df = df.where(F.col(BATCH_COL) < before)
-    return df
-
-
 def run_available(stream: DataFrame, checkpoint: str,
                   handle: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now in micro-batches, then stop."""
@@ -62,32 +43,29 @@ def run_available(stream: DataFrame, checkpoint: str,
     q.awaitTermination()
 
 
+# Offsets that share one bucket of the ledger.
+OFFSETS = 1 << 16
+RECORD_KEY = ["topic_partition", "msg_offset"]
+
+
 class FirstDeliveryLedger:
     """Keys already passed on, so redeliveries in later micro-batches are dropped.
 
     ``fresh(batch, id)`` returns each (topic_partition, msg_offset) of the
-    batch once (its least received_at, then least batch_id) unless an
-    earlier micro-batch passed it already, and records the batch's keys.
-    Redeliveries may be late by any time.  Each batch's keys are stored in
-    order, and only the range of offsets that the batch touches is read back.
+    batch once, its first delivery, unless an earlier micro-batch passed it
+    already, and records the batch's keys.  Redeliveries may be late by any
+    time.  Keys are stored in blocks of offsets, and only the blocks that the
+    batch touches are read back: one old redelivery costs one old block.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        block = F.xxhash64("topic_partition", F.floor(F.col("msg_offset") / OFFSETS))
+        schema = T.StructType([TOPIC_RECORDS[name] for name in RECORD_KEY])
+        self._keys = KeyedTable(spark, path, schema, block, lambda keys: keys)
 
     def fresh(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        from lotmark.operators.latest import latest_per_key
-
-        order = [F.col("received_at").asc_nulls_last(), F.col("batch_id").asc_nulls_last()]
-        first = latest_per_key(batch, ["topic_partition", "msg_offset"], order)
-        seen = read_batches(self.spark, self.path, before=batch_id)
-        if seen is not None:
-            touched = batch.groupBy("topic_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
-            ranges = [(F.col("topic_partition") == t) & F.col("msg_offset").between(a, b) for t, a, b in touched]
-            seen = seen.where(functools.reduce(operator.or_, ranges, F.lit(False)))
-            first = first.join(seen.select("topic_partition", "msg_offset"),
-                               ["topic_partition", "msg_offset"], "left_anti")
-        keys = first.select("topic_partition", "msg_offset")
-        write_batch(keys.sortWithinPartitions("topic_partition", "msg_offset"), self.path, batch_id)
+        blocks = self._keys.touched(batch)
+        seen = self._keys.read(blocks, before=batch_id)
+        first = first_deliveries(batch).join(seen, RECORD_KEY, "left_anti")
+        self._keys.update(first.select(*RECORD_KEY), batch_id, blocks)
         return first

@@ -1,4 +1,5 @@
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,23 +62,21 @@ def test_quarantine_monitor_matches_report(spark, root):
 def test_latest_price_upsert_over_increments(spark, root):
     folder = split_into_files(spark, root, "prices_history")
     table = tempfile.mkdtemp(prefix="latest-") + "/t"
-    jobs.latest_price_upsert(spark, jobs._stream(spark, folder, "prices_history", max_files=1), table)
-    got = jobs.current_version(spark, table)
+    stored = jobs.latest_price_upsert(spark, jobs._stream(spark, folder, "prices_history", max_files=1), table)
     want = valuation.run_latest_price(spark, root)
-    assert rows(got) == rows(want)
-    n_versions = spark.read.parquet(table).select("micro_batch").distinct().count()
-    assert n_versions == 3
+    assert rows(stored.read()) == rows(want)
+    assert len({path.name for path in Path(table).glob("bucket=*/change=*")}) == 3
 
 
 def test_dim_merge_over_increments_and_restart(spark, root):
     folder = split_into_files(spark, root, "assets_history")
     table = tempfile.mkdtemp(prefix="dim-") + "/t"
     jobs.dim_assets_merge(spark, jobs._stream(spark, folder, "assets_history", max_files=1), table)
-    first = rows(jobs.current_version(spark, table))
+    first = rows(jobs.dim_assets_table(spark, table).read())
     assert first == rows(valuation.run_dim_assets(spark, root))
     # a restart on the same checkpoint finds nothing new and changes nothing
     jobs.dim_assets_merge(spark, jobs._stream(spark, folder, "assets_history", max_files=1), table)
-    assert rows(jobs.current_version(spark, table)) == first
+    assert rows(jobs.dim_assets_table(spark, table).read()) == first
 
 
 def test_record_dedupe_once_per_key(spark, root):
