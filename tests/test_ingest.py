@@ -72,3 +72,16 @@ def test_late_arrivals_brute_force(spark, root):
                 want[(part, off)] = (best, int((best - ts).total_seconds() // 1))
             best = ts if best is None else max(best, ts)
     assert got == want
+
+
+def test_batch_failures_brute_force(spark, root):
+    batches, bad, good = collections.Counter(), collections.Counter(), collections.defaultdict(set)
+    for row in raw_rows(root):
+        stage, _ = m.classify(row)
+        batches[row["batch_id"]] += 1
+        bad[row["batch_id"]] += m.decode(row["value"])[0] != "ok"
+        if stage is None:
+            good[row["batch_id"]].add((row["topic_partition"], row["msg_offset"]))
+    saved = set().union(*(good[b] for b in batches if not bad[b]))
+    want = {(b, n, bad[b], bad[b] > 0, len(good[b]), len(good[b] - saved) if bad[b] else 0) for b, n in batches.items()}
+    assert {tuple(r) for r in ingest_jobs.run_batch_failure_audit(spark, root).collect()} == want
