@@ -61,9 +61,9 @@ def duration_outliers(metrics: DataFrame, k: float = 5.0) -> DataFrame:
     """Invocations slower than median + k * MAD of their job (exact order statistics).
 
     median is the ceil(n/2)-th smallest duration and MAD the ceil(n/2)-th
-    smallest absolute deviation from it.  Both are exact per-job order
-    statistics from ``percentile_disc`` aggregates (distributed sorts per
-    group), never a collect of a group.
+    smallest absolute deviation from it.  ``percentile_disc`` counts the rows
+    of each distinct duration, map-side first; the jobs' time limits, in whole
+    milliseconds, bound how many there are.
     """
     d = metrics.where(F.col("duration_ms").isNotNull())
     med = d.groupBy("job").agg(F.count(F.lit(1)).alias("__n"),

@@ -51,27 +51,28 @@ MART_TESTS = [
 ]
 
 
-def _failures(model: str, df: DataFrame, column: str, test: str) -> DataFrame:
-    if test == "not_null":
-        agg = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-    else:
-        agg = (
-            df.where(F.col(column).isNotNull())
-            .groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-            .agg(F.count_if(F.col("n") > 1).alias("failures"))
-        )
-    return agg.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
-        F.col("failures").cast("bigint").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+def mart_tests(dim: DataFrame, fct: DataFrame) -> DataFrame:
+    """Run the eight mart tests; one row per test with its failure count.
 
+    Each table is read once: rows are counted per key, with the nulls of every
+    tested column, and these counts are added up.
+    """
+    parts = [_table_tests(name, df) for name, df in (("dim_assets", dim), ("fct_portfolio", fct))]
+    return parts[0].unionByName(parts[1])
 
-def mart_tests(dim: DataFrame, fct: DataFrame) -> DataFrame:
-    """Run the eight mart tests; one row per test with its failure count."""
-    models = {"dim_assets": dim, "fct_portfolio": fct}
-    parts = [_failures(m, models[m], c, t) for m, c, t in MART_TESTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+
+def _table_tests(model: str, df: DataFrame) -> DataFrame:
+    tests = [(column, test) for of, column, test in MART_TESTS if of == model]
+    key = next(column for column, test in tests if test == "unique")
+    checked = [column for column, test in tests if test == "not_null"]
+    nulls = {column: f"nulls_{i}" for i, column in enumerate(checked)}
+    per_key = df.groupBy(F.col(key).alias("key")).agg(
+        F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(c).isNull()).alias(n) for c, n in nulls.items()))
+    totals = per_key.agg(
+        F.count_if(F.col("key").isNotNull() & (F.col("rows") > 1)).alias("repeated"),
+        *(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in nulls.values()))
+    results = F.array(*(
+        F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"),
+                 F.col("repeated" if test == "unique" else nulls[column]).alias("failures"))
+        for column, test in tests))
+    return totals.select(F.inline(results)).withColumn("passed", F.col("failures") == 0)

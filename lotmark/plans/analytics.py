@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotmark.functions.columns import round_cents, title_case
 from lotmark.operators import alarms, audits, market, marts, performance, producer, reports, staging, versions
-from lotmark.plans.valuation import History, portfolio_from_history
+from lotmark.plans.valuation import History, portfolio_from_dim, portfolio_from_history
 from lotmark.session import new_work_dir
 from lotmark.sources.sinks import path_exists, staged, write_table
 from lotmark.sources.tables import HISTORY_TIME_COLUMN, SCHEMAS, Tables, table_path
@@ -104,16 +104,20 @@ def run_portfolio_value_history(spark, root):
 
 
 def run_sampled_portfolio_value(spark, root, fraction: float = 0.2, seed: int = 7, z: float = 1.96):
-    """Estimated total PLN value from a Bernoulli sample of lots, with a confidence interval.
+    """Estimated total PLN value from a sample of lots, with a confidence interval.
 
-    Horvitz-Thompson estimate sum(y)/f over sampled lots, variance
-    (1 - f)/f^2 * sum(y^2); unvalued lots count as 0.
+    Lots are drawn by a hash of their id before anything is valued.  Horvitz-Thompson
+    estimate sum(y)/f over sampled lots, variance (1 - f)/f^2 * sum(y^2); unvalued
+    lots count as 0.
     """
-    fct = _fct(spark, root)
+    h = History.load(spark, root)
+    steps = 1_000_000
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "asset_id"), F.lit(steps)) < int(fraction * steps)
+    sampled = marts.dim_assets(staging.stg_assets(h.assets.where(drawn)))
+    fct = portfolio_from_dim(sampled, h)
     y = F.coalesce(F.col("current_value_pln"), F.lit(0)).cast("double")
-    s = fct.sample(withReplacement=False, fraction=fraction, seed=seed)
-    agg = s.agg(F.count(F.lit(1)).alias("sample_lots"), F.sum(y).alias("__sy"), F.sum(y * y).alias("__syy"))
-    pop = fct.agg(F.count(F.lit(1)).alias("population_lots"))
+    agg = fct.agg(F.count(F.lit(1)).alias("sample_lots"), F.sum(y).alias("__sy"), F.sum(y * y).alias("__syy"))
+    pop = h.assets.agg(F.count_distinct("asset_id").alias("population_lots"))
     j = agg.join(pop, F.lit(True))
     est = F.col("__sy") / fraction
     se = F.sqrt((1 - fraction) / (fraction * fraction) * F.col("__syy"))

@@ -92,6 +92,21 @@ def test_return_index(case):
         assert row.drawdown_pct == pytest.approx(plain[3], abs=6e-5)
 
 
+def test_value_history(case):
+    spark, root, model = case
+    found = {r.run_ts: r for r in analytics.run_portfolio_value_history(spark, root).collect()}
+    assert sorted(found) == model.runs
+    for t in model.runs:
+        r, usd, pln = model.rate(t), [], []
+        for lot in model.lots[t].values():
+            p = model.price(lot.item_id, t)
+            if None not in (p, lot.quantity):
+                usd.append(rounded(p * lot.quantity))
+                pln += [rounded(rounded(p * r, "1e-9") * lot.quantity)] if r is not None else []
+        expected = (len(model.lots[t]), len(pln), sum(usd) if usd else None, sum(pln) if pln else None)
+        assert tuple(found[t])[1:] == expected
+
+
 def test_value_changes(case):
     spark, root, model = case
     found = {r.run_ts: r for r in jobs.run_value_change_attribution(spark, root).collect()}
