@@ -5,17 +5,21 @@ headers, footers, forms, adverts, notices, comments and the like, and lines that
 are mostly links, count as empty.  The text lengths are summed over a sliding
 window of lines: the article begins where the sum surges and ends where it dives
 to nothing, and the lines between are kept.  An advert or the like inside it only
-pauses the reading.  A page that marks its article is
-read inside that mark only, where any text makes a surge.
+pauses the reading.  A page that marks its article is read inside that mark
+only, where any text makes a surge: an article may begin with several short lines.
 
 Null pages count as empty and give an empty text; so do pages without text.
-Broken or cut markup never fails: what is open at the end is closed.
+Broken or cut markup never fails: an element is closed with its parent, and
+what is open at the end is closed there.  Repeated rows give repeated results,
+an empty table none; other columns stay, and one named like the result is
+replaced.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,11 +37,12 @@ LINKED = 0.6
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|textarea|title|noscript|template|iframe|svg)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?/][^>]*>",
+    # Quotes count only where a value begins.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 UNSEEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
 # Elements that begin a new line.
@@ -45,16 +50,23 @@ BLOCKS = frozenset(
     "address article aside blockquote body dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
     "h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
+# Elements whose end closes whatever is still open inside them.
+HOLDERS = frozenset("article body div html main section table td".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that hold no article text.
 ASIDE = frozenset("aside button dialog footer form nav select".split())
-# Words in a class, id or role that say the same.
+# Names in a class, id or role that say the same.
 ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter notice pager "
     "pagination popup promo promotion recommended related search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+# Words that such names are combined with, as in ``cookie-box`` and ``site_footer``.
+PARTS = frozenset(
+    "area bar block bottom box button buttons container content global group inner item items left link links list "
+    "main outer page panel primary right secondary section site slot sticky top unit wrap wrapper".split()
+)
 # These hold the title inside an article, and the site's name outside.
 HEADERS = frozenset(("header", "masthead"))
 
@@ -65,16 +77,19 @@ def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
         return False
-    names = {word for found in NAMED.findall(attributes) for word in re.split(r"[^a-z]+", found.lower())}
-    return bool(names & ASIDE_NAMES or (not in_article and names & HEADERS) or UNSEEN.search(attributes))
+    wanted = ASIDE_NAMES if in_article else ASIDE_NAMES | HEADERS
+    names = [re.findall(r"[a-z]+", name) for found in NAMED.findall(attributes) for name in found.lower().split()]
+    return any(wanted & {*name} and wanted | PARTS >= {*name} for name in names) or bool(UNSEEN.search(attributes))
 
 
 def page_lines(page: str) -> list[tuple[str, int, bool]]:
     """Text, characters outside links and article mark of each line; asides are gaps."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    linked = depth = article = link = at = 0
+    linked = article = link = at = 0
     skipped = ""
+    holders: list[str] = []
+    inside: Counter[str] = Counter()
 
     def end_line() -> None:
         nonlocal linked
@@ -94,11 +109,22 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
         if not tag:
             continue
         if skipped:
-            if tag == skipped:
-                depth += -1 if closing else 1
-            if not depth:
-                skipped = ""
-            continue
+            if not closing:
+                inside[tag] += 1
+                continue
+            ends = tag == skipped and inside[tag] == 1
+            if not ends and (inside[tag] > 0 or tag not in holders):
+                inside[tag] -= inside[tag] > 0
+                continue
+            skipped = ""
+            if ends:
+                continue
+        if tag in HOLDERS:
+            if not closing:
+                holders.append(tag)
+            elif tag in holders:
+                while holders.pop() != tag:
+                    pass
         if tag in BLOCKS:
             end_line()
         elif tag in ("br", "td", "th"):
@@ -109,7 +135,9 @@ def page_lines(page: str) -> list[tuple[str, int, bool]]:
             article = max(0, article + (-1 if closing else 1))
         elif not closing and tag not in VOID and is_aside(tag, attributes, article > 0):
             end_line()
-            skipped, depth = tag, 1
+            skipped, inside = tag, Counter([tag])
+            if tag in HOLDERS:
+                holders.pop()
             lines += [("", 0, article > 0)] * WINDOW_LINES
     if not skipped:
         parts.append(page[at:])

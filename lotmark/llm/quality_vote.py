@@ -63,6 +63,8 @@ class Voters:
         self.axes = np.ascontiguousarray(axes[:, : -DIMENSIONS - 1 : -1], np.float32)
         self.vectors = self.place(known)
         self.labels = labels.astype(np.float32)
+        empty = ~known.any(axis=1)
+        self.empty = float(self.labels[empty].mean()) if empty.any() else 0.0
 
     def place(self, found: np.ndarray) -> np.ndarray:
         """Latent vectors of length one; zero for texts without features."""
@@ -73,12 +75,13 @@ class Voters:
         """The weighted share of good documents among each text's neighbours."""
         if not len(self.labels):
             return np.full(len(found), 0.5)
+        empty = ~found.any(axis=1)
         likeness = self.place(found) @ self.vectors.T
         nearest = np.argpartition(-likeness, min(NEIGHBOURS, len(self.labels)) - 1, axis=1)[:, :NEIGHBOURS]
         close = np.take_along_axis(likeness, nearest, axis=1)
         votes = np.exp(SHARPNESS * (close - close.max(axis=1, keepdims=True)))
         found = (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
-        return np.clip(found, 0, 1).astype(np.float64)
+        return np.clip(np.where(empty, self.empty, found), 0, 1).astype(np.float64)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

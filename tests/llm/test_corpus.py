@@ -177,6 +177,23 @@ def test_main_text_of_pages(spark):
     assert main_text.main_text(pause) == found[4]
 
 
+def test_main_text_of_odd_markup():
+    long = "long text " * 20
+    cases = {
+        "<p class=o'brien>Hello</p>": "Hello",
+        "<article><p title='a>b' class=\"x\">One</p><p class='it's>Two</p></article>": "One\nTwo",
+        "<article><p>One</p><div class='share-price'>Two</div><p id=search-results>Three</p></article>": "One\nTwo\nThree",
+        "<article><p>One</p><div class='x share_buttons'>Two</div><p id=cookie-box>Three</p></article>": "One",
+        f"<main><p>One</p></main><main><nav>Menu</main><main><p>{long}</p></main>": f"One\n{long.strip()}",
+        "<article><p>One</p><div class=ad><div>Two</div><p>Three</div>Four</article>": "One\nFour",
+        "<p>One <b": "One",
+        "<p>1 < 2 & 3 > 2</p>": "1 < 2 & 3 > 2",
+        "<p " + "a=\"b\" c='d' " * 3000: "",
+    }
+    for page, text in cases.items():
+        assert main_text.main_text(page) == text
+
+
 def test_aligned_lines_leave_the_earlier_document(docs, rows, none, odd):
     found = {r.doc_id: r for r in aligned_lines.remove_aligned_lines(docs).collect()}
     assert found[11].text == rows[11][1]
@@ -209,6 +226,14 @@ def test_quality_votes_on_held_out_labels(spark, none):
     assert sum((r.score >= 0.5) == (r.doc_id < 200) for r in held) > 0.98 * len(held)
     assert all(0 <= r.score <= 1 for r in found)
     assert quality_vote.score_documents(none, voters).count() == 0
+    assert found[-1].score == 0
+    marked = labels.unionAll(spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(500, 540)], labels.schema))
+    blank = frame.unionAll(spark.createDataFrame([(i, "") for i in range(500, 540)], frame.schema))
+    learnt = [i % 4 > 0 for i in range(500, 540) if zlib.crc32(str(i).encode()) % 3 != 1]
+    for order in ("doc_id", "-doc_id"):
+        again = quality_vote.fit(blank, marked.orderBy(F.expr(order)))
+        scores = {r.score for r in quality_vote.score_documents(blank, again).where("coalesce(text, '') = ''").collect()}
+        assert len(scores) == 1 and abs(scores.pop() - np.mean(learnt)) < 1e-6
     unlabelled = quality_vote.fit(frame, labels.limit(0))
     assert {r.score for r in quality_vote.score_documents(frame, unlabelled).collect()} == {0.5}
 
