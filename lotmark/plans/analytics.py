@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotmark.functions.columns import round_cents, title_case
+from lotmark.functions.columns import title_case
 from lotmark.operators import alarms, audits, market, marts, performance, producer, reports, staging, versions
 from lotmark.plans.valuation import History, portfolio_from_dim, portfolio_from_history
 from lotmark.session import new_work_dir

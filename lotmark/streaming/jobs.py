@@ -98,12 +98,16 @@ def run_stream_record_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ aggregates per window
 
+# Days of windows that lie in one bucket: few enough buckets to open them all.
+DAYS = 32
+
+
 @dataclass(frozen=True)
 class Rollup:
     """Aggregates per window that micro-batches add to.
 
     ``totals`` says how two results for one window combine.  Windows are
-    stored by day, so a batch reads and writes the days that it has rows for.
+    stored in spans of days, so a batch reads and writes those that it has rows for.
     """
 
     schema: str
@@ -112,15 +116,15 @@ class Rollup:
     totals: dict[str, Callable]
 
     def table(self, spark: SparkSession, path: str) -> KeyedTable:
-        day = F.unix_date(F.col(self.day_of).cast("date"))
+        span = F.floor(F.unix_date(F.col(self.day_of).cast("date")) / DAYS)
         aggregates = [total(name).alias(name) for name, total in self.totals.items()]
-        return KeyedTable(spark, path, StructType.fromDDL(self.schema), day,
+        return KeyedTable(spark, path, StructType.fromDDL(self.schema), span,
                           lambda rows: rows.groupBy(*self.keys).agg(*aggregates))
 
 
-def _breaches(table: KeyedTable, changed: DataFrame, batch_id: int, days: list[int], keys: tuple[str, ...]) -> DataFrame:
+def _breaches(table: KeyedTable, changed: DataFrame, batch_id: int, spans: list[int], keys: tuple[str, ...]) -> DataFrame:
     """The windows that a batch changed, as they are after it."""
-    now = table.read(days, before=batch_id + 1)
+    now = table.read(spans, before=batch_id + 1)
     return now.join(changed.select(*keys).distinct(), list(keys), "left_semi")
 
 
@@ -131,9 +135,9 @@ def _record_monitor(spark, records: DataFrame, out: str, rollup: Rollup, partial
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = partial(_classified_batch(spark, ledger, batch, batch_id, f"{out}/_stage"))
-        days = table.update(found, batch_id)
+        spans = table.update(found, batch_id)
         if alert is not None:
-            write_batch(alert(_breaches(table, found, batch_id, days, rollup.keys)), f"{out}/alerts", batch_id)
+            write_batch(alert(_breaches(table, found, batch_id, spans, rollup.keys)), f"{out}/alerts", batch_id)
 
     run_available(records, f"{out}/_checkpoint", handle)
     return table
@@ -218,9 +222,9 @@ def metrics_stream(spark: SparkSession, metrics: DataFrame, out: str, period: st
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         found = metrics_partial(batch, period)
-        days = table.update(found, batch_id)
+        spans = table.update(found, batch_id)
         if alert:
-            rows = alarms.alarm_rows(_breaches(table, found, batch_id, days, JOB_METRICS.keys), period)
+            rows = alarms.alarm_rows(_breaches(table, found, batch_id, spans, JOB_METRICS.keys), period)
             write_batch(rows.where("breached"), f"{out}/alerts", batch_id)
 
     run_available(metrics, f"{out}/_checkpoint", handle)
