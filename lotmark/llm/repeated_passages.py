@@ -10,7 +10,8 @@ strings of ``ANCHOR`` bytes, and consecutive windows that share its last place
 form a segment.  Equal windows have equal anchors, wherever they lie.
 
 1. A table of fixed size notes which anchors may occur twice; only their
-   segments go on.
+   segments go on.  With more anchors than cells, more segments go on, and the
+   result stays the same.
 2. Segments with the same text keep one first occurrence; all windows of the
    others are repeats.
 3. First occurrences that share an anchor but differ in text are noted in
@@ -40,15 +41,11 @@ from pyspark.sql import functions as F
 
 from lotmark.llm.batches import CACHED_BYTES, slices
 from lotmark.llm.near_dedup import mix
+from lotmark.llm.noted import cell_batch, is_noted, met_twice
 from lotmark.llm.stored import stored
 
 WINDOW = 100
 ANCHOR = 24
-# Anchors are counted in 2 ** CELL_BITS cells: one bit each, 32 MB in all.  With
-# more anchors than cells, more segments go on; the result stays the same.
-CELL_BITS = 28
-PARTS = 64
-PART_BITS = CELL_BITS - 6
 # Text that is indexed at once.
 INDEX_BYTES = 4 << 20
 # Different segments of one anchor that are indexed together; none is longer than two windows.
@@ -107,7 +104,8 @@ class Segments:
         if not len(self.at):
             return
         self.windows = np.add.reduceat(inside, self.at, dtype=np.int64)
-        self.anchor = low[self.at]
+        # The smallest of many hashes lies low; mixed again, anchors spread over all values.
+        self.anchor = mix(low[self.at])
         self.doc = np.searchsorted(ends, self.at, side="right")
         self.start = self.at - np.concatenate(([0], ends))[self.doc]
 
@@ -144,44 +142,6 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [text.encode() for text in batch.column("text").to_pylist()]
 
 
-def cell_batch(hashes: np.ndarray, times: int) -> pa.RecordBatch:
-    """The cells of 64-bit hashes by part of the table, each as often as it occurs, or ``times``."""
-    unique, counts = np.unique((hashes >> np.uint64(64 - CELL_BITS)).astype(np.uint32), return_counts=True)
-    unique = np.repeat(unique, np.clip(counts, times, 2))
-    cuts = np.searchsorted(unique >> PART_BITS, np.arange(PARTS + 1))
-    blobs = [unique[a:b].tobytes() for a, b in itertools.pairwise(cuts)]
-    return pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int64()), pa.array(blobs)], ["part", "cells"])
-
-
-def met_twice(cells: DataFrame) -> np.ndarray:
-    """One bit for each cell: whether it was met twice.  The table has a fixed size."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, once, again = None, None, None
-        for row in (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)):
-            if row[0] != part:
-                if part is not None:
-                    yield pa.RecordBatch.from_pydict({"part": [part], "bits": [np.packbits(again).tobytes()]})
-                part, once, again = row[0], np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool)
-            found = np.frombuffer(row[1], np.uint32) & np.uint32((1 << PART_BITS) - 1)
-            again[found[once[found]]] = True
-            again[found[1:][found[1:] == found[:-1]]] = True
-            once[found] = True
-        if part is not None:
-            yield pa.RecordBatch.from_pydict({"part": [part], "bits": [np.packbits(again).tobytes()]})
-
-    dealt = cells.repartition("part").sortWithinPartitions("part")
-    bits = np.zeros((PARTS, (1 << PART_BITS) // 8), np.uint8)
-    for row in dealt.mapInArrow(run, "part long, bits binary").collect():
-        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
-
-
-def is_noted(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    cell = (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-    return (table[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 > 0
-
-
 def place_hashes(ids: pa.Array, ties: pa.Array, starts: np.ndarray) -> np.ndarray:
     """A hash of where each segment starts."""
     ids, ties = (np.asarray(pa.compute.fill_null(side, 0)).astype(np.uint64) for side in (ids, ties))
