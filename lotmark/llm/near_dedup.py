@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from lotmark.llm.batches import slices
 from lotmark.llm.components import connected_components
+from lotmark.llm.noted import cell_batch, is_noted, met_twice
 from lotmark.llm.stored import stored
 
 SHINGLE_WORDS = 5
@@ -314,6 +315,27 @@ def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, wanted
     return stored(with_text.mapInArrow(alike, "first long, node long"), "links")
 
 
+def texts_of(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows of ``docs``, with ``node`` and ``text``, that belong to ``nodes``.
+
+    A table of fixed size sorts out most other rows first, so their texts are not moved.
+    """
+
+    def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield cell_batch(mix(batch.column("node").to_numpy().astype(np.uint64)), 2)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = is_noted(table.value, mix(batch.column("node").to_numpy().astype(np.uint64)))
+            yield batch.filter(pa.array(found))
+
+    nodes = nodes.select("node")
+    table = docs.sparkSession.sparkContext.broadcast(met_twice(nodes.mapInArrow(note, "part long, cells binary")))
+    held = docs.where("node is not null and text is not null")
+    return held.mapInArrow(choose, "node long, text string").join(nodes, "node")
+
+
 def near_duplicates(
     docs: DataFrame, wanted: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -325,12 +347,8 @@ def near_duplicates(
 
     members = stored(with_first(band_members(nodes)), "bucket-members")
     involved = stored(nodes.join(members.select("node").distinct(), "node").drop("digest"), "candidates")
-    texts = stored(
-        docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
-        .join(involved.select("node"), "node")
-        .where("text is not null"),
-        "candidate-texts",
-    )
+    named = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
+    texts = stored(texts_of(involved, named), "candidate-texts")
 
     pairs = members.where("node <> first").select("first", "node").distinct()
     links = confirmed_links(pairs, involved, texts, wanted)
