@@ -8,7 +8,6 @@ dictionary look-up is far cheaper than the merges.
 from __future__ import annotations
 
 import functools
-import itertools
 import re
 from array import array
 from collections.abc import Callable, Sequence
@@ -56,7 +55,9 @@ class WordCache:
         if self._fold:
             texts = [text.encode().lower().decode() for text in texts]
         parts = [self._words(text) for text in texts]
-        missing = set(itertools.chain.from_iterable(parts)).difference(self._known)
+        found = [list(map(self._known.get, part)) for part in parts]
+        gaps = [[i for i, packed in enumerate(one) if packed is None] for one in found]
+        missing = {part[i] for part, gap in zip(parts, gaps, strict=True) for i in gap}
         for word in missing.intersection(self._before):
             self._keep(word, self._before[word])
             missing.remove(word)
@@ -64,8 +65,10 @@ class WordCache:
             new = list(missing)
             for word, ids in zip(new, self._encode(new), strict=True):
                 self._keep(word, array(self._type, ids).tobytes())
-        look_up = self._known.__getitem__
-        return [np.frombuffer(b"".join(map(look_up, part)), self._dtype) for part in parts]
+        for part, one, gap in zip(parts, found, gaps, strict=True):
+            for i in gap:
+                one[i] = self._known[part[i]]
+        return [np.frombuffer(b"".join(one), self._dtype) for one in found]
 
 
 @functools.lru_cache(maxsize=2)
