@@ -3,8 +3,10 @@ import collections
 import pyarrow.parquet as pq
 import pytest
 
+from lotmark.functions.columns import BASE64_PATTERN
+from lotmark.operators import ingest
 from lotmark.plans import ingest_jobs
-from lotmark.sources.tables import table_path
+from lotmark.sources.tables import Tables, table_path
 from tests import model_ingest as m
 from tests.conftest import data_root
 
@@ -85,3 +87,9 @@ def test_batch_failures_brute_force(spark, root):
     saved = set().union(*(good[b] for b in batches if not bad[b]))
     want = {(b, n, bad[b], bad[b] > 0, len(good[b]), len(good[b] - saved) if bad[b] else 0) for b, n in batches.items()}
     assert {tuple(r) for r in ingest_jobs.run_batch_failure_audit(spark, root).collect()} == want
+
+
+@pytest.mark.parametrize("job", [ingest.quarantine_report, ingest.accepted_events, ingest.ingest_summary])
+def test_records_are_decoded_once(spark, sf001, job):
+    plan = job(Tables(spark, sf001).topic_records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(BASE64_PATTERN) == 1
