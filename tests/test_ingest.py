@@ -93,3 +93,10 @@ def test_batch_failures_brute_force(spark, root):
 def test_records_are_decoded_once(spark, sf001, job):
     plan = job(Tables(spark, sf001).topic_records)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(BASE64_PATTERN) == 1
+
+
+def test_late_arrivals_work_on_decoded_times(spark, sf001):
+    plan = ingest_jobs.run_late_arrivals(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert BASE64_PATTERN not in plan
+    decoding = ingest.event_times(Tables(spark, sf001).topic_records)._jdf.queryExecution().optimizedPlan().toString()
+    assert decoding.count(BASE64_PATTERN) == 1
