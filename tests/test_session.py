@@ -1,6 +1,10 @@
-from lotmark.session import SCAN_BYTES, configure
+import pytest
+
+from lotmark.session import SCAN_BYTES, SHUFFLE_BYTES, SHUFFLE_PARTS, configure
 
 SCAN = "spark.sql.files.maxPartitionBytes"
+MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+DEALT = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def test_a_task_scans_a_bounded_part_of_a_file(spark):
@@ -12,3 +16,18 @@ def test_a_task_scans_a_bounded_part_of_a_file(spark):
         assert configure(spark).conf.get(SCAN) == "1m"
     finally:
         spark.conf.set(SCAN, before)
+
+
+@pytest.mark.parametrize(("setting", "loose", "bounded", "tighter"), [
+    (MERGED, "64m", SHUFFLE_BYTES, "1m"),
+    (DEALT, "8", SHUFFLE_PARTS, "5000"),
+])
+def test_a_task_after_a_shuffle_reads_a_bounded_part(spark, setting, loose, bounded, tighter):
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, loose)
+        assert configure(spark).conf.get(setting) == str(bounded)
+        spark.conf.set(setting, tighter)
+        assert configure(spark).conf.get(setting) == tighter
+    finally:
+        spark.conf.set(setting, before)
