@@ -14,7 +14,6 @@ result; repeated rows give repeated results.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 import struct
 from collections.abc import Iterator
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from lotmark.llm.batches import slices, texts
-from lotmark.llm.word_cache import WordCache
+from lotmark.llm.word_cache import WordCache, kept
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -107,7 +106,7 @@ class ByteBpe:
         return self._bytes[np.arange(len(shift)) + shift].tobytes()
 
 
-@functools.lru_cache(maxsize=2)
+@kept
 def load(path: str) -> ByteBpe:
     """The coder of a rank file, kept for a worker's later tasks."""
     return ByteBpe(path)

@@ -37,6 +37,8 @@ from lotmark.llm.batches import slices
 from lotmark.llm.components import connected_components
 from lotmark.llm.noted import cell_batch, is_noted, met_twice
 from lotmark.llm.stored import stored
+from lotmark.llm.word_cache import give_up_tokenizers
+from lotmark.session import use_small_batches
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -145,6 +147,7 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Id, set size, digest of the set and registers of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_up_tokenizers()
         for batch in slices(batches, "text"):
             found = [shingles((text or "").encode()) for text in batch.column("text").to_pylist()]
             digests = [hashlib.blake2b(one, digest_size=16).digest() if len(one) else None for one in found]
@@ -340,6 +343,7 @@ def near_duplicates(
     docs: DataFrame, wanted: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``id_col``, ``n_shingles`` and ``component_id``, the smallest id reachable."""
+    use_small_batches(docs.sparkSession)
     sketches = stored(sketch_documents(docs, id_col, text_col), "sketches")
     named = sketches.where("digest is not null and id is not null")
     nodes = named.groupBy("digest").agg(F.min(F.struct("id", "size", "registers")).alias("least"))

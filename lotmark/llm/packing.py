@@ -15,7 +15,7 @@ out; an empty table gives no rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotmark.llm.batches import slices, texts
+from lotmark.llm.batches import SLICE_BYTES, slices, texts
 from lotmark.llm.word_cache import from_file
+from lotmark.session import use_small_batches
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
@@ -113,19 +114,29 @@ def pack_documents(
     """
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 
-    def packed(ids: list, tokens: list[np.ndarray], first: int) -> tuple[int, pa.RecordBatch]:
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        kinds = [id_type, *[pa.int64()] * 5, pa.binary()]
+        arrays = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, names)
+
+    def packed(ids: list, tokens: list[np.ndarray], first: int) -> Generator[pa.RecordBatch, None, int]:
+        """The pieces of a group, some at a time; returns the number after its last sequence."""
         sequences = pack([len(one) for one in tokens], capacity)
         rows: list[tuple] = []
+        size = 0
         for number, pieces in enumerate(sequences, first):
             offset = 0
             for doc, start, length in pieces:
                 raw = tokens[doc][start : start + length].astype("<u4").tobytes()
                 rows.append((ids[doc], start, length, len(tokens[doc]), number, offset, raw))
                 offset += length
-        columns = zip(*rows, strict=True)
-        kinds = [id_type, *[pa.int64()] * 5, pa.binary()]
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)]
-        return first + len(sequences), pa.RecordBatch.from_arrays(arrays, names)
+                size += len(raw)
+            if size > SLICE_BYTES:
+                yield batch_of(rows)
+                rows, size = [], 0
+        if rows:
+            yield batch_of(rows)
+        return first + len(sequences)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = from_file(tokenizer)
@@ -138,12 +149,12 @@ def pack_documents(
             ids += batch.column("id").to_pylist()
             held += sum(map(len, found)) + len(found)
             if held >= group_tokens:
-                number, out = packed(ids, tokens, number)
-                yield out
+                number = yield from packed(ids, tokens, number)
                 ids, tokens, held = [], [], 0
         if ids:
-            yield packed(ids, tokens, number)[1]
+            yield from packed(ids, tokens, number)
 
+    use_small_batches(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType
     id_type = pa.string() if kind.simpleString() == "string" else pa.int64()

@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotmark.llm.batches import slices
+from lotmark.llm.word_cache import give_up_tokenizers
+from lotmark.session import use_small_batches
 
 PAIRS = 1024
 FEATURES = PAIRS + 1
@@ -113,10 +115,12 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 def score_documents(docs: DataFrame, voters: Voters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All columns of ``docs`` and ``score``, from 0 (poor) to 1 (good)."""
+    use_small_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(voters)
     columns = [name for name in docs.columns if name != "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_up_tokenizers()
         for batch in slices(batches, text_col, 1 << 20):
             found = features([(text or "").encode() for text in batch.column(text_col).to_pylist()])
             scores = np.concatenate([sent.value.scores(found[at : at + 512]) for at in range(0, len(found), 512)])

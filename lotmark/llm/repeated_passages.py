@@ -43,13 +43,15 @@ from lotmark.llm.batches import CACHED_BYTES, slices
 from lotmark.llm.near_dedup import mix
 from lotmark.llm.noted import cell_batch, is_noted, met_twice
 from lotmark.llm.stored import stored
+from lotmark.llm.word_cache import give_up_tokenizers
+from lotmark.session import use_small_batches
 
 WINDOW = 100
 ANCHOR = 24
-# Text that is indexed at once.
-INDEX_BYTES = 4 << 20
+# Text of several anchors that is indexed at once; the index takes 60 times as much.
+INDEX_BYTES = 1 << 20
 # Different segments of one anchor that are indexed together; none is longer than two windows.
-MOST_TEXTS = INDEX_BYTES // (2 * WINDOW)
+MOST_TEXTS = (4 << 20) // (2 * WINDOW)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -152,6 +154,7 @@ def repeated_anchors(rows: DataFrame) -> np.ndarray:
     """The table of anchors that may occur twice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give_up_tokenizers()
         for batch in slices(batches, "text", CACHED_BYTES):
             yield cell_batch(Segments(_texts(batch)).anchor, 1)
 
@@ -293,6 +296,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``spans`` are start and length of the removed runs of bytes, ``kept`` the rest.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     others = F.struct(*(F.col(f"`{name}`") for name in docs.columns if name != text_col))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), others.alias("row"))

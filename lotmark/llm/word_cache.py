@@ -8,25 +8,31 @@ dictionary look-up is far cheaper than the merges.
 from __future__ import annotations
 
 import functools
+import gc
+import itertools
 import re
 from array import array
 from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # Unicode's White_Space property, as a character class; Python's own \s also
 # takes the separators U+001C to U+001F, which tokenizers do not.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
-CACHE_BYTES = 200 << 20
+# What the entries of one cache take together.
+CACHE_BYTES = 256 << 20
 ENTRY_BYTES = 200
+# New words that are encoded at once; what a tokenizer returns for a word takes far more room than its ids.
+NEW_WORDS = 4096
 
 
 class WordCache:
     """Encodes texts through ``encode_words``, which maps words to id lists.
 
-    Each word carries the white space before it.  Once the
-    entries take about ``CACHE_BYTES``, those not met again are given up.  With ``fold``, for tokenizers that
-    do not tell case, A to Z become small letters first, so fewer words differ.
+    Each word carries the white space before it.  Whenever new entries take half of
+    ``CACHE_BYTES``, older ones that were not met again are given up.  With ``fold``, for
+    tokenizers that do not tell case, A to Z become small letters first, so fewer words differ.
     """
 
     def __init__(
@@ -50,7 +56,7 @@ class WordCache:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """One id array for each text."""
-        if self._held > CACHE_BYTES:
+        if self._held > CACHE_BYTES // 2:
             self._before, self._known, self._held = self._known, {}, 0
         if self._fold:
             texts = [text.encode().lower().decode() for text in texts]
@@ -61,8 +67,7 @@ class WordCache:
         for word in missing.intersection(self._before):
             self._keep(word, self._before[word])
             missing.remove(word)
-        if missing:
-            new = list(missing)
+        for new in map(list, itertools.batched(missing, NEW_WORDS)):
             for word, ids in zip(new, self._encode(new), strict=True):
                 self._keep(word, array(self._type, ids).tobytes())
         for part, one, gap in zip(parts, found, gaps, strict=True):
@@ -71,7 +76,25 @@ class WordCache:
         return [np.frombuffer(b"".join(one), self._dtype) for one in found]
 
 
-@functools.lru_cache(maxsize=2)
+def kept(load: Callable) -> Callable:
+    """Keep the last tokenizers that ``load`` returned for a worker's later tasks."""
+    KEPT.append(functools.lru_cache(maxsize=2)(load))
+    return KEPT[-1]
+
+
+KEPT: list = []
+
+
+def give_up_tokenizers() -> None:
+    """Free what earlier tasks of this worker kept, before work that needs the memory."""
+    if any(load.cache_info().currsize for load in KEPT):
+        for load in KEPT:
+            load.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
+@kept
 def from_file(path: str) -> WordCache:
     """The tokenizer of a ``tokenizers`` JSON file, kept for a worker's later tasks.
 

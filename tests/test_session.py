@@ -1,6 +1,6 @@
 import pytest
 
-from lotmark.session import SCAN_BYTES, SHUFFLE_BYTES, SHUFFLE_PARTS, configure
+from lotmark.session import BATCH_BYTES, SCAN_BYTES, SHUFFLE_BYTES, SHUFFLE_PARTS, configure, use_small_batches
 
 SCAN = "spark.sql.files.maxPartitionBytes"
 MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -31,3 +31,17 @@ def test_a_task_after_a_shuffle_reads_a_bounded_part(spark, setting, loose, boun
         assert configure(spark).conf.get(setting) == tighter
     finally:
         spark.conf.set(setting, before)
+
+
+def test_python_functions_get_a_bounded_part_at_once(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "64m")
+        use_small_batches(spark)
+        assert spark.conf.get(key) == str(BATCH_BYTES)
+        spark.conf.set(key, "1m")
+        use_small_batches(spark)
+        assert spark.conf.get(key) == "1m"
+    finally:
+        spark.conf.set(key, before)
