@@ -1,5 +1,13 @@
-from lotmark.llm import word_cache
-from lotmark.llm.word_cache import NEW_WORDS, WordCache, give_up_tokenizers, kept
+import os
+import random
+
+import pytest
+from tokenizers import Tokenizer
+
+from lotmark.llm import packing, token_shards, word_cache
+from lotmark.llm.word_cache import NEW_WORDS, WordCache, from_file, give_up_tokenizers, kept
+
+FILES = [f"{os.environ['TOKENIZER_DIR']}/{module.TOKENIZER_FILE}" for module in (packing, token_shards)]
 
 
 def test_new_words_are_encoded_some_at_a_time():
@@ -33,3 +41,24 @@ def test_kept_tokenizers_can_be_given_up(monkeypatch):
     give_up_tokenizers()
     load("a")
     assert loaded == ["a", "a"]
+
+
+@pytest.mark.parametrize("path", FILES)
+def test_punctuation_makes_no_new_words(path):
+    cache = from_file.__wrapped__(path)
+    words, marks = ("one", "two", "three", "four", "five"), ",.;:!?)"
+    cache.encode([" ".join(["zero", *(word + mark for word in words for mark in marks)])])
+    assert len(cache._known) == 1 + len(words) + len(marks)
+
+
+@pytest.mark.parametrize("path", FILES)
+def test_ids_are_those_of_the_whole_text(path):
+    # Made-up texts in which white space, marks and the string between words meet in odd ways.
+    parts = [*"aAbZ19 .,'-_|<>\n\t\r\v\f\x1c\x1f\0éßΣσ日;—×👩½²İ", "'s", "'re", "<|endoftext|>", word_cache.BETWEEN, "  "]
+    parts += map(chr, (0x85, 0xA0, 0x1680, 0x2003, 0x2028, 0x202F, 0x205F, 0x3000, 0x301, 0x338, 0x200D))
+    draw = random.Random(1)
+    texts = ["", " ", *("".join(draw.choices(parts, k=draw.randint(0, 40))) for _ in range(5000))]
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    expected = [found.ids for found in plain.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in from_file.__wrapped__(path).encode(texts)] == expected
