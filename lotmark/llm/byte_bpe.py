@@ -80,7 +80,7 @@ class ByteBpe:
         self._whole = {token: rank for rank, token in enumerate(tokens)}
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model_proto(tokens))
         self._split = regex.compile(PRE_TOKENS).findall
-        self._cache = WordCache(self._encode_words, np.int32)
+        self._cache = WordCache(self._encode_words, np.int32, marks=True)
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._ends = np.cumsum([len(token) for token in tokens])
         self._lengths = np.diff(self._ends, prepend=0)
